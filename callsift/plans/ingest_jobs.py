@@ -9,7 +9,9 @@ from pyspark.sql import types as T
 from callsift.functions.text import quoted
 from callsift.operators import ingest
 from callsift.plans.common import contacts, spec_from_roles
+from callsift.session import new_work_dir
 from callsift.sources import rows as row_sources
+from callsift.streaming.incremental import run_incremental_ingest
 from callsift.sources.csv_drops import parse_csv_lines
 from callsift.sources.tables import read_table
 from callsift.spec import FEATURE_TYPES, FEATURES, LABEL, NUMERIC, REFERENCE_HEADER
@@ -25,6 +27,12 @@ def contact_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.ingest_contacts(contacts(spark, base_dir)).quarantine
 
 
+def incremental_ingest_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean table built window by window over ``loaded_at``, with commits."""
+    root = new_work_dir(spark, "incremental-ingest")
+    return run_incremental_ingest(spark, contacts(spark, base_dir), root).clean
+
+
 def normalize_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stored category text with its normalized value and row count."""
     return ingest.normalization_map(contacts(spark, base_dir))

@@ -56,39 +56,47 @@ def parse_csv_lines(lines: DataFrame, columns=CSV_COLUMNS) -> ParsedDrops:
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^" + BOM, "")).otherwise(text)
     prepared = lines.select("file_name", "line_no", "line", text.alias("text"))
 
-    headers = (prepared.filter(F.col("line_no") == 1)
-               .select("file_name", F.transform(_fields(F.col("text")), _unquote).alias("header")))
+    n_cols = len(columns)
+    # Per file: the 1-based position of each target column in its header.
+    header = F.transform(_fields(F.col("text")), _unquote)
+    headers = (prepared.filter(F.col("line_no") == 1).select("file_name", header.alias("header"))
+               .select("file_name", *[F.array_position("header", name).cast("int").alias(f"_p{i}")
+                                      for i, (name, _) in enumerate(columns)]))
     data = prepared.filter((F.col("line_no") > 1) & (F.col("text") != ""))
+    fields = _fields(F.col("text"))
     joined = (data.join(headers, "file_name", "left")
-              .select("file_name", "line_no", "line", _fields(F.col("text")).alias("fields"),
-                      "header"))
-
-    n_cols = len(columns)
-    values = []
+              .select("file_name", "line_no", "line", F.size(fields).alias("_n"),
+                      F.transform(fields, _unquote).alias("_f"),
+                      *[f"_p{i}" for i in range(n_cols)]))
+
+    # Stage 1: the unquoted text of each target field; 'NA' and empty are null.
+    located = []
+    for i in range(n_cols):
+        raw = F.try_element_at(F.col("_f"), F.when(F.col(f"_p{i}") > 0, F.col(f"_p{i}")))
+        located.append(F.nullif(F.nullif(raw, F.lit(NULL_TOKENS[0])), F.lit(NULL_TOKENS[1]))
+                       .alias(f"_v{i}"))
+    fielded = joined.select("file_name", "line_no", "line", "_n", *located)
+
+    # Stage 2: type checks on the located text.
     bad_number = F.lit(False)
-    for name, dtype in columns:
-        pos = F.array_position(F.col("header"), name).cast("int")
-        raw = _unquote(F.try_element_at(F.col("fields"), F.when(pos > 0, pos)))
-        value = F.when(raw.isin(*NULL_TOKENS), F.lit(None)).otherwise(raw)
+    for i, (_, dtype) in enumerate(columns):
+        value = F.col(f"_v{i}")
         if isinstance(dtype, T.LongType):
-            ok = value.isNull() | (value.rlike(INTEGER_PATTERN)
-                                   & value.try_cast("bigint").isNotNull())
+            ok = value.isNull() | (value.rlike(INTEGER_PATTERN) & value.try_cast("bigint").isNotNull())
         elif isinstance(dtype, T.DoubleType):
             ok = value.isNull() | value.rlike(DECIMAL_PATTERN)
         else:
-            ok = F.lit(True)
+            continue
         bad_number = bad_number | ~ok
-        values.append((name, dtype, value))
-
-    staged = joined.select(
+    staged = fielded.select(
         "file_name", "line_no", "line",
-        F.when(F.size("fields") != n_cols, F.lit("field_count"))
+        F.when(F.col("_n") != n_cols, F.lit("field_count"))
         .when(bad_number, F.lit("bad_number")).alias("reason"),
-        *[v.alias(f"_v{i}") for i, (_, _, v) in enumerate(values)])
+        *[f"_v{i}" for i in range(n_cols)])
 
     rows = staged.filter(F.col("reason").isNull()).select(
         "file_name", "line_no",
-        *[F.col(f"_v{i}").cast(dtype).alias(name) for i, (name, dtype, _) in enumerate(values)])
+        *[F.col(f"_v{i}").cast(dtype).alias(name) for i, (name, dtype) in enumerate(columns)])
     rejected = staged.filter(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "reason", "line")
     return ParsedDrops(rows, rejected)
