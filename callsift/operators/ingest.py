@@ -131,8 +131,8 @@ def null_report(df: DataFrame, columns) -> DataFrame:
     return (wide.select(F.col("_records").cast("bigint").alias("records"),
                         F.expr(f"stack({len(columns)}, {pairs}) AS (column_name, nulls)"))
             .select("column_name", "records", "nulls",
-                    F.when(F.col("records") > 0, F.col("nulls") / F.col("records"))
-                    .otherwise(F.lit(0.0)).alias("null_share")))
+                    F.round(F.when(F.col("records") > 0, F.col("nulls") / F.col("records"))
+                            .otherwise(F.lit(0.0)), 6).alias("null_share")))
 
 
 def normalization_map(raw: DataFrame, columns=CATEGORICAL) -> DataFrame:
