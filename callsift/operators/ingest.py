@@ -60,7 +60,9 @@ def quarantine_reason(features=FEATURES, label: str = LABEL) -> Column:
 
 def validated_current(raw: DataFrame) -> DataFrame:
     """Current versions, normalized, with a ``reason`` column (null when valid)."""
-    current = normalize_columns(current_versions(raw), CATEGORICAL + (LABEL,))
+    # Normalizing before the aggregation evaluates the text functions once per
+    # row; the validation after it is then a few cheap comparisons.
+    current = current_versions(normalize_columns(raw, CATEGORICAL + (LABEL,)))
     return current.withColumn("reason", quarantine_reason())
 
 

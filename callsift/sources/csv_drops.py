@@ -88,11 +88,14 @@ def parse_csv_lines(lines: DataFrame, columns=CSV_COLUMNS) -> ParsedDrops:
         else:
             continue
         bad_number = bad_number | ~ok
-    staged = fielded.select(
-        "file_name", "line_no", "line",
-        F.when(F.col("_n") != n_cols, F.lit("field_count"))
-        .when(bad_number, F.lit("bad_number")).alias("reason"),
-        *[f"_v{i}" for i in range(n_cols)])
+    reason = (F.when(F.col("_n") != n_cols, F.lit("field_count"))
+              .when(bad_number, F.lit("bad_number")))
+    # The checks are wrapped in a one-row generator: filters on ``reason``
+    # then stay above it instead of being pushed down and re-evaluating the
+    # field extraction once per reference.
+    checked = F.inline(F.array(F.struct(reason.alias("reason"),
+                                        *[F.col(f"_v{i}") for i in range(n_cols)])))
+    staged = fielded.select("file_name", "line_no", "line", checked)
 
     rows = staged.filter(F.col("reason").isNull()).select(
         "file_name", "line_no",

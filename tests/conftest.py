@@ -16,10 +16,12 @@ def data_dir(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", shuffle_partitions=8)
+    from pyspark import SparkConf
+    extra = {}
+    if not SparkConf().contains("spark.checkpoint.dir"):
+        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="callsift-tests-")
+    session = build_session("local[8]", shuffle_partitions=8, extra=extra)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="callsift-tests-"))
     yield session
 
 
