@@ -86,6 +86,21 @@ def ingest_contacts(raw: DataFrame) -> Ingested:
     return split_validated(validated_current(raw), raw.columns)
 
 
+def write_ingested(raw: DataFrame, out_dir: str) -> Ingested:
+    """Run the ingest once and store it: clean and quarantined current versions.
+
+    Both live in one table keyed by ``row_id`` with a ``quarantined`` folder
+    column, so the versions are computed and written in a single pass; the
+    clean table and the quarantine are then filtered reads of the two folders.
+    """
+    from callsift.sources.tables import write_keyed_table
+    validated = validated_current(raw).withColumn("quarantined", F.col("reason").isNotNull())
+    stored = write_keyed_table(validated, out_dir, KEY, partition_by=("quarantined",))
+    clean = stored.filter(~F.col("quarantined")).select(*[quoted(c) for c in raw.columns])
+    quarantine = stored.filter(F.col("quarantined")).select(KEY, "loaded_at", "reason")
+    return Ingested(clean, quarantine)
+
+
 def clean_contacts(raw: DataFrame) -> DataFrame:
     return ingest_contacts(raw).clean
 

@@ -18,13 +18,18 @@ from callsift.spec import FEATURE_TYPES, FEATURES, LABEL, NUMERIC, REFERENCE_HEA
 
 
 def ingest_contact_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current version of each call record, normalized, with invalid ones left out."""
-    return ingest.ingest_contacts(contacts(spark, base_dir)).clean
+    """Current version of each call record, normalized, with invalid ones left out.
+
+    The clean table and the quarantine are written together, keyed by
+    ``row_id``, to a fresh folder below the shared checkpoint folder; the
+    result is the stored clean table.
+    """
+    return ingest.write_ingested(contacts(spark, base_dir), new_work_dir(spark, "ingest")).clean
 
 
 def contact_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Call records whose current version fails validation, with the first reason."""
-    return ingest.ingest_contacts(contacts(spark, base_dir)).quarantine
+    return ingest.write_ingested(contacts(spark, base_dir), new_work_dir(spark, "ingest")).quarantine
 
 
 def incremental_ingest_contacts(spark: SparkSession, base_dir: str) -> DataFrame:

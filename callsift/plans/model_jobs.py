@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callsift.functions.text import quoted
 from callsift.operators import metrics
@@ -14,8 +15,9 @@ from callsift.operators.model import (
 )
 from callsift.plans.common import Workflow, contacts, split_records, workflow
 from callsift.session import new_work_dir
-from callsift.sources.tables import read_table
-from callsift.spec import FeatureSpec
+from callsift.sources.rows import table_from_columns
+from callsift.sources.tables import read_table, write_keyed_table
+from callsift.spec import FEATURE_TYPES, FeatureSpec
 
 DISCRETE_SPEC = FeatureSpec(numeric=(), categorical=("contact", "poutcome", "month"))
 CONTINUOUS_SPEC = FeatureSpec(categorical=())
@@ -26,11 +28,24 @@ def _test_predictions(wf: Workflow, policy: str = "error") -> DataFrame:
 
 
 def _holdout_report(wf: Workflow, policy: str = "error") -> DataFrame:
-    return metrics.report_with_summary(metrics.pair_counts(_test_predictions(wf, policy)))
+    """The class report of the test rows; their confusion matrix is written beside it.
+
+    The pair counts (at most classes^2 rows) are computed once and cached, so
+    the side output and every part of the report share one scoring pass.
+    """
+    spark = wf.records.sparkSession
+    counts = metrics.pair_counts(_test_predictions(wf, policy)).cache()
+    metrics.confusion_matrix(counts).write.mode("overwrite") \
+        .parquet(f"{new_work_dir(spark, 'holdout')}/confusion_matrix")
+    return metrics.report_with_summary(counts)
 
 
 def train_and_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Holdout class report of the tree: classes, accuracy, macro and weighted rows."""
+    """Holdout class report of the tree: classes, accuracy, macro and weighted rows.
+
+    Duplicate keys and null features are rejected before fitting; the test
+    rows' confusion matrix is stored as a side output.
+    """
     return _holdout_report(workflow(spark, base_dir))
 
 
@@ -113,21 +128,36 @@ def predict_pending_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     return wf.model.predict(pending, policy="ignore", keep=("row_id",))
 
 
+def vocabulary_frame_of(model: Classifier) -> DataFrame:
+    """``(column_name, value)`` of a fitted vocabulary (bounded by its size check)."""
+    spark = SparkSession.getActiveSession()
+    rows = [(c, v) for c in model.spec.categorical for v in model.vocab.of(c)]
+    return spark.createDataFrame(rows, "column_name string, value string")
+
+
 def score_new_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Status and prediction of each scoring request, unseen values tolerated."""
+    """Status and prediction of each scoring request, unseen values tolerated.
+
+    Requests are matched to the training schema by column name and scored in
+    one pass; the scored table is written keyed by ``request_id``, with the
+    category values the vocabulary does not know reported beside it.  The
+    result is the stored scored table.
+    """
     wf = workflow(spark, base_dir)
-    requests = read_table(spark, base_dir, "scoring_requests").dropDuplicates(["request_id"])
-    return score_requests(wf.model, requests)
+    out = new_work_dir(spark, "scored-requests")
+    features = T.StructType([T.StructField(n, t) for n, t in FEATURE_TYPES])
+    requests = table_from_columns(read_table(spark, base_dir, "scoring_requests"), features,
+                                  keep=("request_id",)).dropDuplicates(["request_id"])
+    unseen_values(requests, wf.spec, vocabulary_frame_of(wf.model)) \
+        .write.mode("overwrite").parquet(f"{out}/unseen_values")
+    return write_keyed_table(score_requests(wf.model, requests), f"{out}/scored", "request_id")
 
 
 def check_scorable(model: Classifier, records: DataFrame, key: str) -> None:
     """Raise naming a column and value if any record has a null feature or an
     unseen category value; reads the records once per check, writes nothing."""
     spec = model.spec
-    spark = records.sparkSession
-    vocab_rows = [(c, v) for c in spec.categorical for v in model.vocab.of(c)]
-    vocab_df = spark.createDataFrame(vocab_rows, "column_name string, value string")
-    unseen = unseen_values(records, spec, vocab_df, key).limit(1).collect()
+    unseen = unseen_values(records, spec, vocabulary_frame_of(model), key).limit(1).collect()
     if unseen:
         raise ValueError(f"column {unseen[0]['column_name']!r} holds value "
                          f"{unseen[0]['value']!r}, which the fitted vocabulary does not know")

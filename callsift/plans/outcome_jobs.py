@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,8 @@ from callsift.operators import outcomes
 from callsift.operators.metrics import ratio
 from callsift.operators.stored_runs import latest_outputs
 from callsift.plans.common import clean, contacts
-from callsift.sources.tables import read_table
+from callsift.session import new_work_dir
+from callsift.sources.tables import read_table, write_keyed_table
 
 
 def _updates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -17,8 +19,24 @@ def _updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_outcome_updates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each clean record's outcome after its newest agreeing report."""
-    return outcomes.merge_outcomes(clean(spark, base_dir), _updates(spark, base_dir))
+    """Each clean record's outcome after its newest agreeing report.
+
+    The merged outcomes are written keyed by ``row_id`` to a fresh folder below
+    the shared checkpoint folder, with the ignored orphan updates and the
+    records whose latest reports conflict stored beside them; the result is
+    the stored outcome table.  Only ``(row_id, y)`` of the clean records is
+    needed, so that narrow projection is cached for the two passes over it.
+    """
+    out = new_work_dir(spark, "outcome-merge")
+    updates = _updates(spark, base_dir)
+    outcomes.orphan_updates(updates, contacts(spark, base_dir)) \
+        .write.mode("overwrite").parquet(f"{out}/orphans")
+    records = clean(spark, base_dir).select("row_id", "y").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_keyed_table(outcomes.conflicting_reports(records, updates), f"{out}/conflicts", "row_id")
+        return write_keyed_table(outcomes.merge_outcomes(records, updates), f"{out}/outcomes", "row_id")
+    finally:
+        records.unpersist()
 
 
 def outcome_update_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:

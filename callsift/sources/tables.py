@@ -1,9 +1,10 @@
-"""Read the call tables with their declared schemas."""
+"""Read the call tables with their declared schemas, and write keyed result tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callsift.functions.text import quoted
 from callsift.spec import TABLE_SCHEMAS
 
 
@@ -22,3 +23,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
+
+
+def write_keyed_table(df: DataFrame, path: str, key: str, partition_by=()) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (replacing it) and return the stored table.
+
+    Rows are sorted by ``key`` within each task, so every file's row groups
+    cover narrow key ranges and a lookup by key skips most of them through
+    the Parquet min/max statistics.  No extra shuffle is added: jobs write
+    right after their aggregation by the key, which already placed each key
+    in one task.  ``partition_by`` columns become folders, and the sort puts
+    them first so the writer needs no sort of its own.
+
+    Reading the result back gives later steps a plan that starts at the
+    stored files, so a lost executor costs a re-read, not a re-run of the job.
+    """
+    order = [quoted(c) for c in partition_by] + [quoted(key)]
+    writer = df.sortWithinPartitions(*order).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
