@@ -317,3 +317,53 @@ CONTACT_LABELS_SQL = "SELECT row_id, y FROM contact_history"
 
 NUMERIC_AS_DOUBLE_SQL = f"""WITH {CLEAN_CONTACTS_CTE}
 SELECT row_id, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in NUMERIC)} FROM clean"""
+
+TRAIN_VOCABULARY_SQL = f"""WITH {CLEAN_CONTACTS_CTE},
+flags AS (
+  SELECT row_id,
+         row_number() OVER (ORDER BY md5('42:' || CAST(row_id AS VARCHAR)), row_id)
+           <= ceil(0.2 * count(*) OVER ()) AS is_test
+  FROM labelled
+),
+train_long AS (
+  UNPIVOT (SELECT l.row_id, {", ".join(f"l.{c}" for c in CATEGORICAL)}
+           FROM labelled l JOIN flags f USING (row_id) WHERE NOT f.is_test)
+  ON {_CAT_LIST} INTO NAME column_name VALUE value
+)
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS category_index
+FROM (SELECT DISTINCT column_name, value FROM train_long)"""
+
+_FEATURES_AS_TEXT = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in FEATURES)
+
+CONSTANT_FEATURES_SQL = f"""WITH {CLEAN_CONTACTS_CTE},
+as_text AS (SELECT {_FEATURES_AS_TEXT} FROM labelled),
+long AS (SELECT column_name, value FROM as_text
+         UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(FEATURES)})))
+SELECT column_name, min(value) AS value FROM long GROUP BY column_name
+HAVING count(DISTINCT value) = 1 AND count(value) = count(*)"""
+
+_COLUMNS_CTE = """
+cols AS (
+  SELECT column_name, CAST(ordinal_position AS INTEGER) AS ordinal, data_type
+  FROM information_schema.columns WHERE table_name = 'contact_history'
+)"""
+
+FEATURE_GROUPS_SQL = f"""WITH {_COLUMNS_CTE},
+feats AS (
+  SELECT c.column_name,
+         CASE WHEN r.role = 'categorical' THEN 'categorical' ELSE 'numeric' END AS role,
+         c.ordinal
+  FROM cols c LEFT JOIN feature_roles r ON r.column_name = c.column_name
+  WHERE coalesce(r.role, '') NOT IN ('key', 'label', 'ignore')
+)
+SELECT column_name, role, ordinal,
+       CAST(row_number() OVER (ORDER BY role = 'categorical', ordinal) - 1 AS INTEGER) AS group_position
+FROM feats"""
+
+COLUMN_TYPES_SQL = f"""WITH {_COLUMNS_CTE}
+SELECT ordinal AS column_position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'INTEGER' THEN 'int' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END
+         AS data_type
+FROM cols"""

@@ -45,6 +45,10 @@ CASES = [
     (encoding_jobs.assemble_features, sql.NONZERO_FEATURES_SQL),
     (encoding_jobs.label_index, sql.LABEL_IDS_SQL),
     (model_jobs.train_test_split, sql.HOLDOUT_FLAGS_SQL),
+    (encoding_jobs.category_vocabulary_train_only, sql.TRAIN_VOCABULARY_SQL),
+    (encoding_jobs.constant_features, sql.CONSTANT_FEATURES_SQL),
+    (ingest_jobs.column_roles, sql.FEATURE_GROUPS_SQL),
+    (ingest_jobs.schema_report, sql.COLUMN_TYPES_SQL),
 ]
 
 
