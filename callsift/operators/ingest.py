@@ -58,12 +58,33 @@ def quarantine_reason(features=FEATURES, label: str = LABEL) -> Column:
             .when(y.isNotNull() & ~y.isin("yes", "no"), "bad_label"))
 
 
+def validated_versions(raw: DataFrame) -> DataFrame:
+    """Every stored version, normalized, with its ``reason`` (null when valid).
+
+    Validation looks at one version only, so it runs before the current
+    version is picked: the text functions and checks are evaluated once per
+    row in the map stage, and the aggregation only has to carry the columns
+    a job actually needs.
+    """
+    return normalize_columns(raw, CATEGORICAL + (LABEL,)).withColumn("reason", quarantine_reason())
+
+
 def validated_current(raw: DataFrame) -> DataFrame:
     """Current versions, normalized, with a ``reason`` column (null when valid)."""
-    # Normalizing before the aggregation evaluates the text functions once per
-    # row; the validation after it is then a few cheap comparisons.
-    current = current_versions(normalize_columns(raw, CATEGORICAL + (LABEL,)))
-    return current.withColumn("reason", quarantine_reason())
+    return current_versions(validated_versions(raw))
+
+
+def clean_columns(raw: DataFrame, columns) -> DataFrame:
+    """``(row_id, columns...)`` of the clean call records.
+
+    The same records as ``clean_contacts``, but only the key, the version
+    time, the reason and ``columns`` pass through the shuffle of the
+    current-version aggregation, instead of every column of the table.
+    """
+    cols = [c for c in columns if c != KEY]
+    narrow = validated_versions(raw).select(KEY, "loaded_at", "reason", *[quoted(c) for c in cols])
+    return (current_versions(narrow).filter(F.col("reason").isNull())
+            .select(KEY, *[quoted(c) for c in cols]))
 
 
 @dataclass(frozen=True)

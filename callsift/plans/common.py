@@ -27,6 +27,11 @@ def clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.clean_contacts(contacts(spark, base_dir))
 
 
+def clean_narrow(spark: SparkSession, base_dir: str, columns) -> DataFrame:
+    """``(row_id, columns...)`` of the clean records, shuffling only those columns."""
+    return ingest.clean_columns(contacts(spark, base_dir), columns)
+
+
 def labelled(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.labelled_contacts(contacts(spark, base_dir))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from callsift.operators import outcomes
 from callsift.operators.metrics import ratio
 from callsift.operators.stored_runs import latest_outputs
-from callsift.plans.common import clean, contacts
+from callsift.plans.common import clean_narrow, contacts
 from callsift.session import new_work_dir
 from callsift.sources.tables import read_table, write_keyed_table
 
@@ -31,7 +31,7 @@ def merge_outcome_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     updates = _updates(spark, base_dir)
     outcomes.orphan_updates(updates, contacts(spark, base_dir)) \
         .write.mode("overwrite").parquet(f"{out}/orphans")
-    records = clean(spark, base_dir).select("row_id", "y").persist(StorageLevel.MEMORY_AND_DISK)
+    records = clean_narrow(spark, base_dir, ("y",)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_keyed_table(outcomes.conflicting_reports(records, updates), f"{out}/conflicts", "row_id")
         return write_keyed_table(outcomes.merge_outcomes(records, updates), f"{out}/outcomes", "row_id")
@@ -41,7 +41,7 @@ def merge_outcome_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def outcome_update_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records whose reports at the latest time disagree."""
-    return outcomes.conflicting_reports(clean(spark, base_dir), _updates(spark, base_dir))
+    return outcomes.conflicting_reports(clean_narrow(spark, base_dir, ()), _updates(spark, base_dir))
 
 
 def orphan_outcome_updates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def accuracy_after_outcome_merge(spark: SparkSession, base_dir: str) -> DataFram
     ``changed`` counts pairs whose merged outcome differs from the stored one
     (a stored null counts as different).
     """
-    cleaned = clean(spark, base_dir)
+    cleaned = clean_narrow(spark, base_dir, ("y",))
     merged = outcomes.merge_outcomes(cleaned, _updates(spark, base_dir))
     truth = (merged.filter(F.col("y").isNotNull())
              .join(cleaned.select("row_id", F.col("y").alias("_y0")), "row_id"))

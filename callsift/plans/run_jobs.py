@@ -9,7 +9,7 @@ from callsift.operators import metrics
 from callsift.operators.metrics import DIGITS
 from callsift.operators.stored_runs import evaluation_pairs as pair_rows
 from callsift.operators.stored_runs import latest_outputs
-from callsift.plans.common import clean, labelled
+from callsift.plans.common import clean_narrow
 from callsift.sources.tables import read_table
 
 RUN = ("run_id",)
@@ -19,8 +19,13 @@ def _outputs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "model_outputs")
 
 
+def _truth(spark: SparkSession, base_dir: str, extra=()) -> DataFrame:
+    """``(row_id, y, extra...)`` of the clean records; only these columns are shuffled."""
+    return clean_narrow(spark, base_dir, ("y",) + tuple(extra))
+
+
 def _counts(spark: SparkSession, base_dir: str, extra=()) -> DataFrame:
-    pairs = pair_rows(_outputs(spark, base_dir), clean(spark, base_dir), extra)
+    pairs = pair_rows(_outputs(spark, base_dir), _truth(spark, base_dir, extra), extra)
     return metrics.pair_counts(pairs, RUN + tuple(extra))
 
 
@@ -31,7 +36,7 @@ def latest_model_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def evaluation_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each run's latest prediction paired with the record's true outcome."""
-    return pair_rows(_outputs(spark, base_dir), clean(spark, base_dir))
+    return pair_rows(_outputs(spark, base_dir), _truth(spark, base_dir))
 
 
 def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,7 +76,8 @@ def accuracy_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def label_distribution_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class balance of the labelled records of each campaign."""
-    counts = (labelled(spark, base_dir).groupBy("campaign_code", F.col("y").alias("label"))
+    records = _truth(spark, base_dir, ("campaign_code",)).filter(F.col("y").isNotNull())
+    counts = (records.groupBy("campaign_code", F.col("y").alias("label"))
               .agg(F.count(F.lit(1)).alias("records")))
     total = F.sum("records").over(Window.partitionBy("campaign_code"))
     return counts.select("campaign_code", "label", "records",

@@ -22,8 +22,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsift.operators.ingest import Ingested, current_versions, normalize_columns, quarantine_reason, split_validated
-from callsift.spec import CATEGORICAL, LABEL
+from callsift.operators.ingest import Ingested, current_versions, split_validated, validated_versions
 from callsift.streaming import storage
 
 ORIGIN = datetime(1970, 1, 1)
@@ -53,8 +52,7 @@ def merge_window(state: DataFrame | None, window_rows: DataFrame) -> DataFrame:
     The state carries normalized text and the quarantine reason of each
     current version; window rows are normalized and validated the same way.
     """
-    fresh = normalize_columns(window_rows, CATEGORICAL + (LABEL,))
-    fresh = fresh.withColumn("reason", quarantine_reason())
+    fresh = validated_versions(window_rows)
     both = fresh if state is None else state.unionByName(fresh)
     return current_versions(both)
 
