@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from callsift.functions.text import quoted
 from callsift.operators.encoding import category_values
+from callsift.operators.ingest import unpivot
 from callsift.operators.metrics import DIGITS
 
 
@@ -78,8 +79,12 @@ def numeric_quantiles(df: DataFrame, numeric, bins: int = 32, accuracy: int = 10
 
 
 def category_cardinality(df: DataFrame, categorical, rsd: float = 0.01) -> DataFrame:
-    """``(column_name, distinct_values)``: HyperLogLog++ estimates, one pass."""
-    aggs = [F.approx_count_distinct(quoted(c), rsd).alias(f"_d{i}") for i, c in enumerate(categorical)]
-    wide = df.agg(*aggs)
-    pairs = ", ".join(f"'{c}', CAST(_d{i} AS BIGINT)" for i, c in enumerate(categorical))
-    return wide.select(F.expr(f"stack({len(categorical)}, {pairs}) AS (column_name, distinct_values)"))
+    """``(column_name, distinct_values)``: HyperLogLog++ estimates, one pass.
+
+    The columns are unpivoted and the sketch is kept per ``column_name``
+    group, so each aggregation buffer holds one sketch; ten sketches of this
+    precision side by side in one buffer row are far slower to update.
+    """
+    long = unpivot(df, [], list(categorical))
+    return (long.groupBy("column_name")
+            .agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("distinct_values")))
