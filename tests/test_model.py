@@ -105,9 +105,9 @@ def _sample_record(spark):
            "nr.employed": 5191, "job": "manager", "marital": "married", "education": "university",
            "default": "no", "housing": "yes", "loan": "no", "contact": "cellular", "month": "may",
            "day_of_week": "mon", "poutcome": "nonexistent", "y": "unknown"}
-    return spark.createDataFrame([tuple(row.values())],
-                                 ", ".join(f"`{k}` {'string' if isinstance(v, str) else ('double' if isinstance(v, float) else 'bigint')}"
-                                           for k, v in row.items()))
+    kinds = {str: "string", float: "double", int: "bigint"}
+    schema = ", ".join(f"`{k}` {kinds[type(v)]}" for k, v in row.items())
+    return spark.createDataFrame([tuple(row.values())], schema)
 
 
 def test_unseen_values_fail_under_error_and_zero_under_ignore(spark, bank_model):
@@ -211,3 +211,41 @@ def test_strict_scoring_fails_on_unseen_values(spark, tables):
 def test_saved_model_predicts_the_same(spark):
     rows = model_jobs.save_and_reload_model(spark, data_dir("sf0.001")).collect()
     assert rows and all(r["y_pred_fitted"] == r["y_pred_loaded"] in ("yes", "no") for r in rows)
+
+
+def test_discrete_tree_follows_training_majority(spark, tables):
+    from callsift.plans.common import labelled
+    out = {r["row_id"]: r for r in model_jobs.discrete_tree_predict(spark, tables).collect()}
+    combos = {r["row_id"]: (r["contact"], r["poutcome"], r["month"])
+              for r in labelled(spark, tables).select("row_id", "contact", "poutcome", "month").collect()}
+    assert set(out) == set(combos)
+    train: dict[tuple, Counter] = {}
+    for k, r in out.items():
+        if not r["is_test"]:
+            train.setdefault(combos[k], Counter())[r["y"]] += 1
+    for k, r in out.items():
+        counts = train.get(combos[k])
+        if counts is None:
+            assert r["y_pred"] in ("yes", "no")
+        else:
+            assert r["y_pred"] == ("yes" if counts["yes"] > counts["no"] else "no"), (combos[k], counts)
+
+
+def test_first_prediction_is_the_smallest_key(spark, tables):
+    from callsift.plans.common import labelled
+    first = model_jobs.first_prediction(spark, tables).collect()
+    smallest = labelled(spark, tables).agg(F.min("row_id")).first()[0]
+    assert len(first) == 1 and first[0]["row_id"] == smallest and first[0]["y_pred"] in ("yes", "no")
+
+
+def test_pending_records_are_scored_consistently(spark, tables):
+    from callsift.plans.common import clean
+    from callsift.spec import FEATURES
+    preds = model_jobs.predict_pending_contacts(spark, tables)
+    pending = clean(spark, tables).filter(F.col("y").isNull())
+    assert sorted(r[0] for r in preds.select("row_id").collect()) == \
+        sorted(r[0] for r in pending.select("row_id").collect())
+    seen: dict[tuple, str] = {}
+    for r in pending.join(preds, "row_id").collect():
+        feats = tuple(r[c] for c in FEATURES)
+        assert seen.setdefault(feats, r["y_pred"]) == r["y_pred"]
