@@ -84,6 +84,36 @@ def tree_fit(spark: SparkSession, base_dir: str) -> DataFrame:
               "tree_depth int, tree_nodes int")
 
 
+def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Importance of each source feature in the fitted tree, ranked.
+
+    MLlib reports one importance per vector slot (normalized to sum to 1);
+    the slots of a one-hot block are summed back to their column.  Ties in
+    importance rank by column name.
+    """
+    wf = workflow(spark, base_dir)
+    per_slot = wf.model.tree.featureImportances.toArray().tolist()
+    totals: dict[str, float] = {c: 0.0 for c in wf.spec.features}
+    for slot, col, _ in slot_layout_rows(wf.spec, wf.vocab):
+        totals[col] += float(per_slot[slot])
+    ranked = sorted(totals.items(), key=lambda kv: (-round(kv[1], 6), kv[0]))
+    rows = [(c, round(v, 6), i + 1) for i, (c, v) in enumerate(ranked)]
+    return spark.createDataFrame(rows, "column_name string, importance double, rank int")
+
+
+def holdout_confusion_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test records counted by campaign, true and predicted outcome, zeros included.
+
+    Counts are combined map-side per (campaign, y, y_pred) before the
+    shuffle, so the very large outbound campaign costs one small row per
+    task, not a hot partition.
+    """
+    wf = workflow(spark, base_dir)
+    preds = wf.model.predict(wf.test, keep=("row_id", "campaign_code", "y"))
+    counts = metrics.pair_counts(preds, groups=("campaign_code",))
+    return metrics.confusion_matrix(counts, ("campaign_code",)).withColumnRenamed("pairs", "records")
+
+
 def predict_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted outcome of each held-out record."""
     return _test_predictions(workflow(spark, base_dir))

@@ -249,3 +249,23 @@ def test_pending_records_are_scored_consistently(spark, tables):
     for r in pending.join(preds, "row_id").collect():
         feats = tuple(r[c] for c in FEATURES)
         assert seen.setdefault(feats, r["y_pred"]) == r["y_pred"]
+
+
+def test_feature_importance_covers_every_feature_once(spark, tables):
+    from callsift.spec import FEATURES
+    rows = model_jobs.feature_importance(spark, tables).collect()
+    assert sorted(r["column_name"] for r in rows) == sorted(FEATURES)
+    assert [r["rank"] for r in rows] == list(range(1, len(FEATURES) + 1))
+    assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-4
+    assert all(a["importance"] >= b["importance"] for a, b in zip(rows, rows[1:]))
+
+
+def test_campaign_confusion_adds_up_to_the_holdout_matrix(spark, tables):
+    per_campaign = model_jobs.holdout_confusion_by_campaign(spark, tables)
+    total = {(r["y"], r["y_pred"]): r["records"]
+             for r in model_jobs.holdout_confusion_matrix(spark, tables).collect()}
+    summed = {(r["y"], r["y_pred"]): r["s"]
+              for r in per_campaign.groupBy("y", "y_pred").agg(F.sum("records").alias("s")).collect()}
+    assert {k: v for k, v in summed.items() if v} == {k: v for k, v in total.items() if v}
+    sizes = per_campaign.groupBy("campaign_code").count().collect()
+    assert all(math.isqrt(r["count"]) ** 2 == r["count"] for r in sizes)
