@@ -367,3 +367,10 @@ SELECT ordinal AS column_position, column_name,
                       WHEN 'INTEGER' THEN 'int' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END
          AS data_type
 FROM cols"""
+
+CLIENT_OUTCOMES_SQL = f"""WITH {CLEAN_CONTACTS_CTE}
+SELECT client_ref, count(*) AS calls, count(y) AS known,
+       sum(CASE WHEN y = 'yes' THEN 1 ELSE 0 END) AS yes,
+       CASE WHEN count(y) = 0 THEN 0.0
+            ELSE round(sum(CASE WHEN y = 'yes' THEN 1 ELSE 0 END) / count(y), 6) END AS yes_share
+FROM clean GROUP BY client_ref"""

@@ -82,3 +82,18 @@ def label_distribution_by_campaign(spark: SparkSession, base_dir: str) -> DataFr
     total = F.sum("records").over(Window.partitionBy("campaign_code"))
     return counts.select("campaign_code", "label", "records",
                          F.round(F.col("records") / total, DIGITS).alias("share"))
+
+
+def client_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean calls, known outcomes and share of 'yes' per client.
+
+    A few clients have very many calls; the counts are combined map-side per
+    task before the shuffle by ``client_ref``, so a heavy client adds one row
+    per task to the shuffle, not all its calls.
+    """
+    records = _truth(spark, base_dir, ("client_ref",))
+    agg = records.groupBy("client_ref").agg(
+        F.count(F.lit(1)).cast("bigint").alias("calls"),
+        F.count("y").cast("bigint").alias("known"),
+        F.sum(F.when(F.col("y") == "yes", 1).otherwise(0)).cast("bigint").alias("yes"))
+    return agg.withColumn("yes_share", metrics.ratio(F.col("yes"), F.col("known")))

@@ -49,6 +49,7 @@ CASES = [
     (encoding_jobs.constant_features, sql.CONSTANT_FEATURES_SQL),
     (ingest_jobs.column_roles, sql.FEATURE_GROUPS_SQL),
     (ingest_jobs.schema_report, sql.COLUMN_TYPES_SQL),
+    (run_jobs.client_outcome_summary, sql.CLIENT_OUTCOMES_SQL),
 ]
 
 
