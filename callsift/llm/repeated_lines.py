@@ -58,25 +58,24 @@ def _named(runs: DataFrame, by: list[str], name: str) -> DataFrame:
 
 def repeated_runs(lines: DataFrame, least_words: int) -> DataFrame:
     """``key``, ``first`` and ``last`` line of the maximal runs that stand earlier in the corpus too."""
+    longest = lines.agg(F.max(F.greatest("ahead", "behind"))).first()[0] or 0
     names = stored(_named(lines.select("pos", "room", "h1", "h2"), ["h1", "h2"], "name").select("pos", "room", "name"), "names")
+    named, length = names.withColumn("length", F.lit(1)), 1
+    while (length := 2 * length) <= longest:
+        tail = names.select((F.col("pos") - length // 2).alias("pos"), F.col("name").alias("tail"))
+        pairs = names.withColumnRenamed("name", "head").filter(F.col("room") >= length).join(tail, "pos")
+        names = stored(_named(pairs, ["head", "tail"], "name").select("pos", "room", "name"), "names")
+        named = named.union(names.withColumn("length", F.lit(length)))
+
     ahead = lines.filter("ahead > 0").select("pos", F.col("ahead").alias("n"), "key", F.col("line").alias("first"), "last")
     behind = lines.filter("behind > 0").select((F.col("pos") - F.col("behind") + 1).alias("pos"), F.col("behind").alias("n"),
                                                "key", "first", F.col("line").alias("last"))
-    runs, length, found = ahead.union(behind), 1, None
-    while True:
-        own = runs.filter((F.col("n") >= length) & (F.col("n") < 2 * length))
-        end = names.select(F.col("pos").alias("end"), F.col("name").alias("tail"))
-        own = (own.join(names.select("pos", "name"), "pos").withColumn("end", F.col("pos") + F.col("n") - length)
-               .join(end, "end").select("pos", "n", "name", "tail", "key", "first", "last"))
-        own = _named(own, ["n", "name", "tail"], "source").filter("source < pos").select("key", "first", "last")
-        found = own if found is None else found.union(own)
-        length *= 2
-        if length > least_words:  # a line has a word at least, so no shortest run is longer
-            break
-        half = length // 2
-        tail = names.select((F.col("pos") - half).alias("pos"), F.col("name").alias("tail"))
-        pairs = names.filter(F.col("room") >= length).join(tail, "pos")
-        names = stored(_named(pairs.withColumnRenamed("name", "head"), ["head", "tail"], "name").select("pos", "room", "name"), "names")
+    halves = F.greatest(F.lit(1), *[F.when(F.col("n") >= 2**k, 2**k) for k in range(1, max(2, longest.bit_length()))])
+    runs = ahead.union(behind).withColumn("length", halves).withColumn("end", F.col("pos") + F.col("n") - F.col("length"))
+    heads = named.select("length", "pos", F.col("name").alias("head"))
+    tails = named.select("length", F.col("pos").alias("end"), F.col("name").alias("tail"))
+    found = _named(runs.join(heads, ["length", "pos"]).join(tails, ["length", "end"]), ["n", "head", "tail"], "source")
+    found = found.filter("source < pos").select("key", "first", "last")
     by_text = Window.partitionBy("key").orderBy("first", "last")
     reach = F.max("last").over(by_text.rowsBetween(Window.unboundedPreceding, -1))
     opens = (F.col("first") > F.coalesce(reach, F.lit(-2)) + 1).cast("int")
