@@ -2,8 +2,8 @@
 
 The vocabulary of each categorical column is its distinct non-null values in
 ascending code-point order (Spark compares strings by UTF-8 bytes, which is
-the same order).  It is computed by a distributed distinct, then collected
-behind a size check, since the fitted encoder has to ship it to every task.
+the same order).  It is computed by a distributed distinct; only the tree's
+encoder, which every task needs whole, has it collected.
 
 The encoded vector has the numeric features first (as doubles, unscaled),
 then one block per categorical column with one slot per vocabulary value.
@@ -19,18 +19,15 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callsift.functions.text import normalize_text, quoted
 from callsift.operators.ingest import unpivot
+from callsift.session import new_work_dir
 from callsift.spec import FeatureSpec
 
-# Largest total vocabulary collected to the driver; a wider one-hot encoding
-# is a modelling error, not something to broadcast.
-MAX_VOCABULARY = 200_000
-
 POLICIES = ("error", "ignore")
 
 
@@ -44,13 +41,21 @@ def category_values(df: DataFrame, categorical) -> DataFrame:
 def vocabulary_frame(df: DataFrame, categorical) -> DataFrame:
     """``(column_name, value, category_index)`` with 0-based code-point ranks.
 
-    The window runs over the distinct values only, partitioned by column.
+    The values are sorted over many tasks and stored; a value's rank is its
+    place in its task plus its column's values in the tasks before.
     """
-    from pyspark.sql import Window
-    w = Window.partitionBy("column_name").orderBy("value")
-    return (category_values(df, categorical)
-            .select("column_name", "value",
-                    (F.row_number().over(w) - 1).cast("int").alias("category_index")))
+    spark = df.sparkSession
+    order = ("column_name", "value")
+    path = new_work_dir(spark, "vocabulary")
+    (category_values(df, categorical).select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+     .select(*order, F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("place"))
+     .write.parquet(path))
+    values = spark.read.parquet(path)
+    before = Window.partitionBy("column_name").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (values.groupBy("column_name", "task").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+              .select("column_name", "task", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift")))
+    return (values.join(starts, ["column_name", "task"])
+            .select("column_name", "value", (F.col("place") + F.col("shift")).cast("int").alias("category_index")))
 
 
 @dataclass(frozen=True)
@@ -75,14 +80,11 @@ class Vocabulary:
         return cls(tuple(d["columns"]), tuple(tuple(v) for v in d["values"]))
 
 
-def fit_vocabulary(df: DataFrame, categorical, limit: int = MAX_VOCABULARY) -> Vocabulary:
-    """Collect the vocabulary of ``df`` (already normalized), size-checked."""
+def fit_vocabulary(df: DataFrame, categorical) -> Vocabulary:
+    """The whole vocabulary of ``df`` (already normalized), for the tree's encoder."""
     if not categorical:
         return Vocabulary((), ())
-    rows = (category_values(df, categorical).select("column_name", "value")
-            .limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"the categorical columns hold more than {limit} distinct values")
+    rows = category_values(df, categorical).select("column_name", "value").collect()
     by_col: dict[str, list[str]] = {c: [] for c in categorical}
     for r in rows:
         by_col[r["column_name"]].append(r["value"])
@@ -175,24 +177,35 @@ def slot_layout_rows(spec: FeatureSpec, vocab: Vocabulary) -> list[tuple[int, st
     return rows
 
 
-def slot_frame(spark, spec: FeatureSpec, vocab: Vocabulary) -> DataFrame:
-    """The slot layout of a fitted vocabulary, as a small DataFrame."""
-    return spark.createDataFrame(slot_layout_rows(spec, vocab),
-                                 "slot int, column_name string, category string")
+def slot_frame(spark, spec: FeatureSpec, vocab: DataFrame) -> DataFrame:
+    """``(slot, column_name, category)`` from the rows of ``vocabulary_frame``.
+
+    Only the number of values of each column passes through the driver.
+    """
+    sizes = {r["column_name"]: r["count"] for r in vocab.groupBy("column_name").count().collect()}
+    starts, at = [], len(spec.numeric)
+    for c in spec.categorical:
+        starts.append((c, at))
+        at += sizes.get(c, 0)
+    numeric = spark.createDataFrame([(i, c, None) for i, c in enumerate(spec.numeric)],
+                                    "slot int, column_name string, category string")
+    blocks = spark.createDataFrame(starts, "column_name string, start int")
+    return numeric.unionByName(vocab.join(blocks, "column_name").select(
+        (F.col("start") + F.col("category_index")).alias("slot"), "column_name", F.col("value").alias("category")))
 
 
 def one_hot_long(df: DataFrame, spec: FeatureSpec, slots: DataFrame, key: str) -> DataFrame:
     """``(key, column_name, slot)``: the hot slot of each record's categorical values.
 
-    An equi-join of the unpivoted values with the slot layout; the layout is
-    bounded by the vocabulary size check and broadcast.  Values outside the
-    vocabulary (and nulls) get a null slot.
+    An equi-join of the unpivoted values with the slot layout, which Spark
+    broadcasts if it is small.  Values outside the vocabulary (and nulls) get a
+    null slot.
     """
     long = unpivot(df, [key], list(spec.categorical))
     long = long.withColumn("value", normalize_text(F.col("value")))
     cat = slots.filter(F.col("category").isNotNull()).select(
         "column_name", F.col("category").alias("value"), "slot")
-    return (long.join(F.broadcast(cat), ["column_name", "value"], "left")
+    return (long.join(cat, ["column_name", "value"], "left")
             .select(quoted(key), "column_name", F.col("slot").cast("int").alias("slot")))
 
 
@@ -216,14 +229,13 @@ def unseen_values(requests: DataFrame, spec: FeatureSpec, vocab_df: DataFrame,
     long = long.select(quoted(key), "column_name", normalize_text(F.col("value")).alias("value"))
     known = vocab_df.select("column_name", "value")
     return (long.filter(F.col("value").isNotNull())
-            .join(F.broadcast(known), ["column_name", "value"], "left_anti")
+            .join(known, ["column_name", "value"], "left_anti")
             .groupBy("column_name", "value")
             .agg(F.countDistinct(quoted(key)).alias("requests")))
 
 
 def label_frame(df: DataFrame, label: str) -> DataFrame:
     """``(label, label_index, records)``: class ids in ascending label order."""
-    from pyspark.sql import Window
     counts = (df.filter(quoted(label).isNotNull()).groupBy(quoted(label).alias("label"))
               .agg(F.count(F.lit(1)).alias("records")))
     w = Window.orderBy("label")

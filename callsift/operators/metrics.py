@@ -11,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DIGITS = 6
-
 
 def ratio(num: Column, den: Column) -> Column:
-    """``num / den`` as a double, 0 when ``den`` is 0, rounded to 6 places."""
-    return F.round(F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den), DIGITS)
+    """``num / den`` as a double, 0 when ``den`` is 0."""
+    return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den)
 
 
 def pair_counts(pairs: DataFrame, groups=(), y: str = "y", y_pred: str = "y_pred") -> DataFrame:
@@ -66,12 +64,10 @@ def report_averages(report: DataFrame, groups=()) -> DataFrame:
     tot = F.sum("support")
 
     def weighted(m: str) -> Column:
-        return F.round(F.when(tot == 0, F.lit(0.0))
-                       .otherwise(F.sum(F.col(m) * F.col("support")) / tot), DIGITS)
+        return F.when(tot == 0, F.lit(0.0)).otherwise(F.sum(F.col(m) * F.col("support")) / tot)
 
     agg = report.groupBy(*g).agg(
-        F.round(F.avg("precision"), DIGITS).alias("m_p"), F.round(F.avg("recall"), DIGITS).alias("m_r"),
-        F.round(F.avg("f1"), DIGITS).alias("m_f"),
+        F.avg("precision").alias("m_p"), F.avg("recall").alias("m_r"), F.avg("f1").alias("m_f"),
         weighted("precision").alias("w_p"), weighted("recall").alias("w_r"),
         weighted("f1").alias("w_f"), tot.cast("bigint").alias("support"))
     return agg.select(*g, F.expr(
@@ -106,13 +102,11 @@ def confusion_wide(matrix: DataFrame, groups=(), classes=None) -> DataFrame:
     """One row per group and true class, one bigint column per predicted class.
 
     ``classes`` fixes the column set (sorted); by default it is the union of
-    all groups' classes, a bounded list collected from the matrix.
+    all groups' classes, since each becomes a column.
     """
     g = list(groups)
     if classes is None:
-        classes = sorted(r[0] for r in matrix.select("y_pred").distinct().limit(1001).collect())
-        if len(classes) > 1000:
-            raise ValueError("too many classes for a wide confusion matrix")
+        classes = sorted(r[0] for r in matrix.select("y_pred").distinct().collect())
     wide = matrix.groupBy(*g, "y").pivot("y_pred", list(classes)).agg(F.sum("pairs"))
     return wide.select(*g, "y", *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint").alias(c)
                                   for c in classes])

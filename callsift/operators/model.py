@@ -50,8 +50,13 @@ class Classifier:
     vocab: Vocabulary
     labels: tuple[str, ...]
     tree: object  # DecisionTreeClassificationModel
+    loaded: tuple[str, PipelineModel] | None = None  # policy and stages, as saved
 
     def pipeline(self, policy: str = "error") -> PipelineModel:
+        if self.loaded:
+            if self.loaded[0] != policy:
+                raise ValueError(f"the model was saved with the policy {self.loaded[0]!r}")
+            return self.loaded[1]
         enc = encoder_pipeline(self.spec, self.vocab, policy)
         to_label = IndexToString(inputCol="prediction", outputCol=PREDICTION,
                                  labels=list(self.labels))
@@ -67,12 +72,10 @@ class Classifier:
 def fit_classifier(train: DataFrame, spec: FeatureSpec, vocab: Vocabulary,
                    params: TreeParams = TreeParams()) -> Classifier:
     """Fit the tree on labelled training rows (nulls rejected by the encoder)."""
-    labels = tuple(sorted(r[0] for r in train.select(quoted(spec.label)).distinct()
-                          .limit(10_001).collect()))
-    if len(labels) > 10_000:
-        raise ValueError("more than 10,000 distinct labels")
-    if None in labels:
+    found = [r[0] for r in train.select(quoted(spec.label)).distinct().collect()]
+    if None in found:
         raise ValueError("training rows must carry a label")
+    labels = tuple(sorted(found))
     prepared = prepare_features(train, spec, keep=(spec.label,))
     encoded = encoder_pipeline(spec, vocab, "error").transform(prepared)
     label_indexer = StringIndexerModel.from_labels(
@@ -97,12 +100,12 @@ def save_classifier(model: Classifier, path: str, policy: str = "ignore") -> Non
 
 
 def load_classifier(spark: SparkSession, path: str) -> Classifier:
-    """Load a saved classifier without refitting anything."""
-    pipeline = PipelineModel.load(f"{path}/pipeline")
+    """Load a saved classifier; it predicts with the saved encoder and tree themselves."""
+    pipeline = PipelineModel.read().session(spark).load(f"{path}/pipeline")
     meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
     tree = pipeline.stages[-2]
     return Classifier(FeatureSpec.from_json(meta["spec"]), Vocabulary.from_json(meta["vocab"]),
-                      tuple(meta["labels"]), tree)
+                      tuple(meta["labels"]), tree, (meta["policy"], pipeline))
 
 
 def score_requests(model: Classifier, requests: DataFrame, key: str = "request_id") -> DataFrame:

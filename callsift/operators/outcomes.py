@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsift.functions.text import normalize_text
+from callsift.functions.text import normalize_text, quoted
 
 OUTCOMES = ("yes", "no")
 
@@ -35,36 +35,35 @@ def latest_report_summary(updates: DataFrame) -> DataFrame:
 
 
 def resolve_outcomes(clean: DataFrame, summary: DataFrame) -> DataFrame:
-    """``(row_id, y, from_update, reported_at)`` for every clean record.
+    """``(row_id, y, from_update, reported_at)`` and the other columns of every clean record.
 
     A record takes the outcome of its latest reports when they agree; when they
     disagree, or there is none, it keeps its stored ``y``.
     """
     agreed = F.col("any_yes") != F.col("any_no")
     new_y = F.when(F.col("any_yes"), F.lit("yes")).otherwise(F.lit("no"))
-    joined = clean.select("row_id", F.col("y").alias("_y0")).join(summary, "row_id", "left")
+    joined = clean.withColumnRenamed("y", "_y0").join(summary, "row_id", "left")
     settled = F.coalesce(agreed, F.lit(False))
     return joined.select(
         "row_id",
         F.when(settled, new_y).otherwise(F.col("_y0")).alias("y"),
         settled.alias("from_update"),
-        F.when(settled, F.col("reported_at")).alias("reported_at"))
+        F.when(settled, F.col("reported_at")).alias("reported_at"),
+        *[quoted(c) for c in clean.columns if c not in ("row_id", "y")])
 
 
 def merge_outcomes(clean: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert the newest agreeing report of each clean record into its outcome."""
-    kept = valid_updates(updates).join(clean.select("row_id"), "row_id", "left_semi")
-    return resolve_outcomes(clean, latest_report_summary(kept))
+    return resolve_outcomes(clean, latest_report_summary(valid_updates(updates)))
 
 
 def conflicting_reports(clean: DataFrame, updates: DataFrame) -> DataFrame:
     """``(row_id, reported_at, updates)`` where the latest reports disagree.
 
     First counted per (record, time), combining map-side, then reduced to the
-    latest time per record.
+    latest time per record; only what is left meets the clean records.
     """
-    kept = valid_updates(updates).join(clean.select("row_id"), "row_id", "left_semi")
-    per_time = (kept.groupBy("row_id", "reported_at")
+    per_time = (valid_updates(updates).groupBy("row_id", "reported_at")
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.max(F.col("y") == "yes").alias("any_yes"),
                      F.max(F.col("y") == "no").alias("any_no")))
@@ -72,6 +71,7 @@ def conflicting_reports(clean: DataFrame, updates: DataFrame) -> DataFrame:
               .agg(F.max(F.struct("reported_at", "n", "any_yes", "any_no")).alias("_l"))
               .select("row_id", "_l.*"))
     return (latest.filter(F.col("any_yes") & F.col("any_no"))
+            .join(clean.select("row_id"), "row_id", "left_semi")
             .select("row_id", "reported_at", F.col("n").cast("bigint").alias("updates")))
 
 

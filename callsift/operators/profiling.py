@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from callsift.functions.text import quoted
 from callsift.operators.encoding import category_values
 from callsift.operators.ingest import unpivot
-from callsift.operators.metrics import DIGITS
 
 
 def category_counts(df: DataFrame, categorical) -> DataFrame:
@@ -22,7 +21,7 @@ def category_counts(df: DataFrame, categorical) -> DataFrame:
     total = F.sum("records").over(Window.partitionBy("column_name"))
     return (category_values(df, categorical)
             .select("column_name", "value", F.col("records").cast("bigint").alias("records"),
-                    F.round(F.col("records") / total, DIGITS).alias("share")))
+                    (F.col("records") / total).alias("share")))
 
 
 def plain_text(c: Column, data_type: T.DataType) -> Column:

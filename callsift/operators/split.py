@@ -7,10 +7,9 @@ labels or partitioning.
 
 Finding the cut-off without sorting the whole table: count keys by a 12-bit
 prefix of ``h`` (at most 4,096 groups reach the driver), find the group that
-holds the k-th key, and repeat inside that group with the next 12 bits until
-the group is small.  Only that last, size-checked group is collected and
-sorted.  The md5 ranks are uniform, so each level divides the candidates by
-about 4,096: two levels reduce 10^11 keys to a few thousand.
+holds the k-th key, and do the same inside it with the next 12 bits.  The md5
+ranks are uniform, so the last group holds about one key in 16 million, and it
+alone is collected and sorted.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from callsift.functions.text import quoted
 
 PREFIX_STEP = 3          # hex digits (12 bits) added per refinement level
-FINAL_GROUP_LIMIT = 100_000
+LEVELS = 2
 
 
 def split_rank(key: str, seed: int) -> Column:
@@ -65,33 +64,21 @@ def check_keys(df: DataFrame, key: str, features=()) -> int:
     return n
 
 
-def find_cutoff(ranked: DataFrame, key: str, k: int, n: int) -> tuple[str, object]:
+def find_cutoff(ranked: DataFrame, key: str, k: int) -> tuple[str, object]:
     """The ``(rank, key)`` of the k-th smallest key, by prefix refinement."""
-    prefix = ""
-    remaining = k
-    group_size = n
-    while group_size > FINAL_GROUP_LIMIT and len(prefix) + PREFIX_STEP <= 32:
-        width = len(prefix) + PREFIX_STEP
-        rows = ranked
-        if prefix:
-            rows = rows.filter(F.substring("_h", 1, len(prefix)) == prefix)
-        hist = (rows.groupBy(F.substring("_h", 1, width).alias("p"))
+    prefix, remaining = "", k
+    for level in range(1, LEVELS + 1):
+        hist = (ranked.filter(F.col("_h").startswith(prefix))
+                .groupBy(F.substring("_h", 1, level * PREFIX_STEP).alias("p"))
                 .agg(F.count(F.lit(1)).alias("c")).collect())
-        before = 0
         for row in sorted(hist, key=lambda r: r["p"]):
-            if before + row["c"] >= remaining:
-                prefix, group_size = row["p"], row["c"]
-                remaining -= before
+            if row["c"] >= remaining:
+                prefix = row["p"]
                 break
-            before += row["c"]
+            remaining -= row["c"]
         else:
             raise RuntimeError("split histogram does not cover the requested rank")
-    rows = ranked
-    if prefix:
-        rows = rows.filter(F.substring("_h", 1, len(prefix)) == prefix)
-    candidates = rows.select("_h", quoted(key).alias("_k")).limit(FINAL_GROUP_LIMIT + 1).collect()
-    if len(candidates) > FINAL_GROUP_LIMIT:
-        raise RuntimeError("split candidate group exceeds its size limit")
+    candidates = ranked.filter(F.col("_h").startswith(prefix)).select("_h", quoted(key).alias("_k")).collect()
     candidates.sort(key=lambda r: (r["_h"], r["_k"]))
     chosen = candidates[remaining - 1]
     return chosen["_h"], chosen["_k"]
@@ -109,7 +96,7 @@ def holdout_split(df: DataFrame, key: str = "row_id", test_size: float = 0.2,
     if k <= 0 or k >= n:
         raise ValueError(f"a split of {n} rows with test_size={test_size} leaves a part empty")
     ranked = df.select(quoted(key), split_rank(key, seed).alias("_h"))
-    cut_h, cut_k = find_cutoff(ranked, key, k, n)
+    cut_h, cut_k = find_cutoff(ranked, key, k)
     h = split_rank(key, seed)
     is_test = (h < F.lit(cut_h)) | ((h == F.lit(cut_h)) & (quoted(key) <= F.lit(cut_k)))
     return df.withColumn("is_test", is_test)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +11,9 @@ from callsift.operators import ingest
 from callsift.operators.encoding import Vocabulary, fit_vocabulary
 from callsift.operators.model import Classifier, TreeParams, fit_classifier
 from callsift.operators.split import holdout_split
-from callsift.sources.tables import read_table
-from callsift.spec import CONTACT_SPEC, FeatureSpec
+from callsift.session import new_work_dir
+from callsift.sources.tables import read_table, write_keyed_table
+from callsift.spec import CONTACT_SPEC, FEATURES, LABEL, FeatureSpec
 
 TEST_SIZE = 0.2
 SPLIT_SEED = 42
@@ -32,8 +32,9 @@ def clean_narrow(spark: SparkSession, base_dir: str, columns) -> DataFrame:
     return ingest.clean_columns(contacts(spark, base_dir), columns)
 
 
-def labelled(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.labelled_contacts(contacts(spark, base_dir))
+def labelled(spark: SparkSession, base_dir: str, columns=FEATURES) -> DataFrame:
+    """Key, label and ``columns`` of the clean records whose outcome is known."""
+    return clean_narrow(spark, base_dir, (LABEL, *columns)).filter(F.col(LABEL).isNotNull())
 
 
 def spec_from_roles(roles: DataFrame, columns, key: str = "row_id",
@@ -44,9 +45,7 @@ def spec_from_roles(roles: DataFrame, columns, key: str = "row_id",
     categorical if declared so, otherwise numeric.  Returns the spec and the
     ``(column_name, role, ordinal)`` of each feature in table order.
     """
-    declared = {r["column_name"]: r["role"] for r in roles.limit(100_001).collect()}
-    if len(declared) > 100_000:
-        raise ValueError("the column-role table is too large")
+    declared = {r["column_name"]: r["role"] for r in roles.collect()}
     missing = sorted(set(declared) - set(columns))
     if missing:
         raise ValueError(f"roles name missing columns: {missing}")
@@ -68,7 +67,7 @@ def roles_spec(spark: SparkSession, base_dir: str) -> FeatureSpec:
 class Workflow:
     """Labelled records with their holdout flag, the vocabulary and the fitted tree."""
 
-    records: DataFrame       # labelled clean records plus ``is_test``, persisted
+    records: DataFrame       # labelled clean records plus ``is_test``, stored
     spec: FeatureSpec
     vocab: Vocabulary
     model: Classifier | None
@@ -83,8 +82,13 @@ class Workflow:
 
 
 def split_records(spark: SparkSession, base_dir: str, spec: FeatureSpec = CONTACT_SPEC) -> DataFrame:
-    """Labelled clean records with ``is_test``, persisted for the jobs that follow."""
-    records = labelled(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    """Key, label, features and campaign of the labelled records, with ``is_test``.
+
+    They are written anew for each run, so the passes that follow share one
+    ingest and later runs see later data.
+    """
+    records = write_keyed_table(labelled(spark, base_dir, (*spec.features, "campaign_code")),
+                                new_work_dir(spark, "labelled"), spec.key)
     return holdout_split(records, spec.key, TEST_SIZE, SPLIT_SEED, features=spec.features)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from callsift.operators import encoding, profiling
 from callsift.plans.common import labelled, roles_spec, split_records
-from callsift.sources.tables import read_table
+from callsift.session import new_work_dir
+from callsift.sources.tables import read_table, write_keyed_table
 from callsift.spec import CONTACT_SPEC
 
 
@@ -30,40 +31,41 @@ def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.category_counts(labelled(spark, base_dir), spec.categorical)
 
 
-def _fitted(spark: SparkSession, base_dir: str, spec=None):
-    spec = spec or roles_spec(spark, base_dir)
-    records = labelled(spark, base_dir)
-    vocab = encoding.fit_vocabulary(records, spec.categorical)
-    return spec, records, vocab, encoding.slot_frame(spark, spec, vocab)
+def _fitted(spark: SparkSession, base_dir: str):
+    """The spec, the stored labelled records and the slot layout of their values."""
+    spec = roles_spec(spark, base_dir)
+    records = write_keyed_table(labelled(spark, base_dir, spec.features), new_work_dir(spark, "labelled"), spec.key)
+    vocab = encoding.vocabulary_frame(records, spec.categorical)
+    return spec, records, encoding.slot_frame(spark, spec, vocab)
 
 
 def slot_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Source column and category of every slot of the feature vector."""
-    return _fitted(spark, base_dir)[3]
+    return _fitted(spark, base_dir)[2]
 
 
 def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hot slot of each record's value in each categorical column."""
-    spec, records, _, slots = _fitted(spark, base_dir)
+    spec, records, slots = _fitted(spark, base_dir)
     return encoding.one_hot_long(records, spec, slots, spec.key)
 
 
 def one_hot_encode_ignore_unknown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scoring requests' hot slots; null for values outside the vocabulary."""
-    spec, _, _, slots = _fitted(spark, base_dir)
+    spec, _, slots = _fitted(spark, base_dir)
     requests = read_table(spark, base_dir, "scoring_requests").dropDuplicates(["request_id"])
     return encoding.one_hot_long(requests, spec, slots, "request_id")
 
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Non-zero entries of each record's assembled feature vector."""
-    spec, records, _, slots = _fitted(spark, base_dir)
+    spec, records, slots = _fitted(spark, base_dir)
     return encoding.assembled_long(records, spec, slots, spec.key)
 
 
 def label_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class ids of the outcome labels, with record counts."""
-    return encoding.label_frame(labelled(spark, base_dir), CONTACT_SPEC.label)
+    return encoding.label_frame(labelled(spark, base_dir, ()), CONTACT_SPEC.label)
 
 
 def unseen_category_values(spark: SparkSession, base_dir: str) -> DataFrame:

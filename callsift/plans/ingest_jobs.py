@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from callsift.functions.text import quoted
 from callsift.operators import ingest
-from callsift.plans.common import contacts, spec_from_roles
+from callsift.plans.common import clean_narrow, contacts, spec_from_roles
 from callsift.session import new_work_dir
 from callsift.sources import rows as row_sources
 from callsift.streaming.incremental import run_incremental_ingest
@@ -29,12 +29,16 @@ def ingest_contact_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def contact_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Call records whose current version fails validation, with the first reason."""
-    return ingest.write_ingested(contacts(spark, base_dir), new_work_dir(spark, "ingest")).quarantine
+    checked = ingest.validated_versions(contacts(spark, base_dir)).select("row_id", "loaded_at", "reason")
+    return ingest.current_versions(checked).filter(F.col("reason").isNotNull())
 
 
-def incremental_ingest_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean table built window by window over ``loaded_at``, with commits."""
-    root = new_work_dir(spark, "incremental-ingest")
+def incremental_ingest_contacts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The clean table built window by window over ``loaded_at``, with commits.
+
+    A later call with the same ``root`` goes on after the last commit.
+    """
+    root = root or new_work_dir(spark, "incremental-ingest")
     return run_incremental_ingest(spark, contacts(spark, base_dir), root).clean
 
 
@@ -60,8 +64,10 @@ def dedupe_scoring_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed call records parsed from the raw CSV drops."""
-    return parse_csv_lines(read_table(spark, base_dir, "raw_csv_lines")).rows
+    """Typed call records parsed from the raw CSV drops; rejected lines are stored aside."""
+    parsed = parse_csv_lines(read_table(spark, base_dir, "raw_csv_lines"))
+    parsed.rejected.write.parquet(new_work_dir(spark, "csv-rejected"))
+    return parsed.rows
 
 
 def csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,5 +136,5 @@ def column_roles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def numeric_passthrough(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean records' numeric features as doubles, unscaled."""
-    cleaned = ingest.clean_contacts(contacts(spark, base_dir))
+    cleaned = clean_narrow(spark, base_dir, NUMERIC)
     return cleaned.select("row_id", *[F.col(c).cast("double").alias(c) for c in NUMERIC])

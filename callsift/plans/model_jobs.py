@@ -11,7 +11,7 @@ from callsift.operators import metrics
 from callsift.operators.encoding import slot_layout_rows, unseen_values
 from callsift.operators.ingest import pending_contacts
 from callsift.operators.model import (
-    PREDICTION, Classifier, load_classifier, save_classifier, score_requests,
+    PREDICTION, Classifier, fit_classifier, load_classifier, save_classifier, score_requests,
 )
 from callsift.plans.common import Workflow, contacts, split_records, workflow
 from callsift.session import new_work_dir
@@ -97,7 +97,7 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     for slot, col, _ in slot_layout_rows(wf.spec, wf.vocab):
         totals[col] += float(per_slot[slot])
     ranked = sorted(totals.items(), key=lambda kv: (-round(kv[1], 6), kv[0]))
-    rows = [(c, round(v, 6), i + 1) for i, (c, v) in enumerate(ranked)]
+    rows = [(c, v, i + 1) for i, (c, v) in enumerate(ranked)]
     return spark.createDataFrame(rows, "column_name string, importance double, rank int")
 
 
@@ -158,8 +158,8 @@ def predict_pending_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     return wf.model.predict(pending, policy="ignore", keep=("row_id",))
 
 
-def vocabulary_frame_of(model: Classifier) -> DataFrame:
-    """``(column_name, value)`` of a fitted vocabulary (bounded by its size check)."""
+def vocabulary_frame_of(model: Classifier | Workflow) -> DataFrame:
+    """``(column_name, value)`` of a fitted vocabulary."""
     spark = SparkSession.getActiveSession()
     rows = [(c, v) for c in model.spec.categorical for v in model.vocab.of(c)]
     return spark.createDataFrame(rows, "column_name string, value string")
@@ -183,7 +183,7 @@ def score_new_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_keyed_table(score_requests(wf.model, requests), f"{out}/scored", "request_id")
 
 
-def check_scorable(model: Classifier, records: DataFrame, key: str) -> None:
+def check_scorable(model: Classifier | Workflow, records: DataFrame, key: str) -> None:
     """Raise naming a column and value if any record has a null feature or an
     unseen category value; reads the records once per check, writes nothing."""
     spec = model.spec
@@ -209,9 +209,11 @@ def score_strict(model: Classifier, records: DataFrame, key: str) -> DataFrame:
 
 def score_new_records_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scoring requests under the error policy: fails on a null or unseen value."""
-    wf = workflow(spark, base_dir)
     requests = read_table(spark, base_dir, "scoring_requests").dropDuplicates(["request_id"])
-    return score_strict(wf.model, requests, "request_id")
+    # The vocabulary tells whether the requests can be encoded, so no tree is fitted in vain.
+    wf = workflow(spark, base_dir, fit=False)
+    check_scorable(wf, requests, "request_id")
+    return fit_classifier(wf.train, wf.spec, wf.vocab).predict(requests, policy="error", keep=("request_id",))
 
 
 def score_records(model: Classifier, records: DataFrame, key: str,
@@ -227,11 +229,11 @@ def save_and_reload_model(spark: SparkSession, base_dir: str) -> DataFrame:
     wf = workflow(spark, base_dir)
     path = new_work_dir(spark, "model")
     save_classifier(wf.model, path, policy="error")
+    first = wf.model.predict(wf.records, keep=("row_id",) + wf.spec.features)
+    first.withColumnRenamed(PREDICTION, "y_pred_fitted").write.parquet(f"{path}/predictions")
     fresh = spark.newSession()
     loaded = load_classifier(fresh, path)
-    first = wf.model.predict(wf.records, keep=("row_id",) + wf.spec.features)
-    first = first.withColumnRenamed(PREDICTION, "y_pred_fitted")
-    both = loaded.predict(first, keep=("row_id", "y_pred_fitted"))
+    both = loaded.predict(fresh.read.parquet(f"{path}/predictions"), keep=("row_id", "y_pred_fitted"))
     return both.select("row_id", "y_pred_fitted", F.col(PREDICTION).alias("y_pred_loaded"))
 
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.operators import outcomes
 from callsift.operators.metrics import ratio
 from callsift.operators.stored_runs import latest_outputs
-from callsift.plans.common import clean_narrow, contacts
+from callsift.plans.common import clean, clean_narrow, contacts
 from callsift.session import new_work_dir
 from callsift.sources.tables import read_table, write_keyed_table
 
@@ -21,22 +20,18 @@ def _updates(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_outcome_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each clean record's outcome after its newest agreeing report.
 
-    The merged outcomes are written keyed by ``row_id`` to a fresh folder below
-    the shared checkpoint folder, with the ignored orphan updates and the
-    records whose latest reports conflict stored beside them; the result is
-    the stored outcome table.  Only ``(row_id, y)`` of the clean records is
-    needed, so that narrow projection is cached for the two passes over it.
+    The clean call records are written with their new outcomes, keyed by
+    ``row_id``, to a fresh folder below the shared checkpoint folder, with the
+    ignored orphan updates and the records whose latest reports conflict
+    stored beside them.
     """
     out = new_work_dir(spark, "outcome-merge")
     updates = _updates(spark, base_dir)
     outcomes.orphan_updates(updates, contacts(spark, base_dir)) \
         .write.mode("overwrite").parquet(f"{out}/orphans")
-    records = clean_narrow(spark, base_dir, ("y",)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_keyed_table(outcomes.conflicting_reports(records, updates), f"{out}/conflicts", "row_id")
-        return write_keyed_table(outcomes.merge_outcomes(records, updates), f"{out}/outcomes", "row_id")
-    finally:
-        records.unpersist()
+    merged = write_keyed_table(outcomes.merge_outcomes(clean(spark, base_dir), updates), f"{out}/contacts", "row_id")
+    write_keyed_table(outcomes.conflicting_reports(merged, updates), f"{out}/conflicts", "row_id")
+    return merged.select("row_id", "y", "from_update", "reported_at")
 
 
 def outcome_update_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,17 +50,15 @@ def accuracy_after_outcome_merge(spark: SparkSession, base_dir: str) -> DataFram
     ``changed`` counts pairs whose merged outcome differs from the stored one
     (a stored null counts as different).
     """
-    cleaned = clean_narrow(spark, base_dir, ("y",))
-    merged = outcomes.merge_outcomes(cleaned, _updates(spark, base_dir))
-    truth = (merged.filter(F.col("y").isNotNull())
-             .join(cleaned.select("row_id", F.col("y").alias("_y0")), "row_id"))
+    cleaned = clean_narrow(spark, base_dir, ("y",)).withColumn("_stored", F.col("y"))
+    truth = outcomes.merge_outcomes(cleaned, _updates(spark, base_dir)).filter(F.col("y").isNotNull())
     preds = latest_outputs(read_table(spark, base_dir, "model_outputs")) \
         .filter(F.col("y_pred").isNotNull())
     pairs = preds.join(truth, "row_id")
     agg = pairs.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.sum((F.col("y_pred") == F.col("y")).cast("int")).cast("bigint").alias("correct"),
-        F.sum(F.when(F.col("_y0").isNull() | (F.col("_y0") != F.col("y")), 1).otherwise(0))
+        F.sum(F.when(F.col("_stored").isNull() | (F.col("_stored") != F.col("y")), 1).otherwise(0))
         .cast("bigint").alias("changed"))
     return agg.select("run_id", "pairs", "correct",
                       ratio(F.col("correct"), F.col("pairs")).alias("accuracy"), "changed")

@@ -70,7 +70,7 @@ WITH current_version AS (
 ), as_text AS (SELECT {_ALL_AS_TEXT} FROM current_version),
 long AS (SELECT column_name, value FROM as_text UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_ALL_LIST})))
 SELECT column_name, count(*) AS records, count(*) - count(value) AS nulls,
-       round((count(*) - count(value)) / count(*), 6) AS null_share
+       (count(*) - count(value)) / count(*) AS null_share
 FROM long GROUP BY column_name"""
 
 DISTINCT_REQUESTS_SQL = """
@@ -168,12 +168,12 @@ EVALUATION_PAIRS_SQL = f"WITH {PAIRS_CTE} SELECT run_id, row_id, y, y_pred FROM
 
 RUN_ACCURACY_SQL = f"""WITH {PAIRS_CTE}
 SELECT run_id, count(*) AS pairs, count(*) FILTER (WHERE y = y_pred) AS correct,
-       round(count(*) FILTER (WHERE y = y_pred) / count(*), 6) AS accuracy
+       count(*) FILTER (WHERE y = y_pred) / count(*) AS accuracy
 FROM pairs GROUP BY run_id"""
 
 RUN_CAMPAIGN_ACCURACY_SQL = f"""WITH {PAIRS_CTE}
 SELECT run_id, campaign_code, count(*) AS pairs, count(*) FILTER (WHERE y = y_pred) AS correct,
-       round(count(*) FILTER (WHERE y = y_pred) / count(*), 6) AS accuracy
+       count(*) FILTER (WHERE y = y_pred) / count(*) AS accuracy
 FROM pairs GROUP BY run_id, campaign_code"""
 
 CLASS_REPORT_CTE = f"""{PAIRS_CTE},
@@ -187,9 +187,9 @@ tallies AS (
 ),
 report AS (
   SELECT run_id, label,
-         round(CASE WHEN predicted = 0 THEN 0 ELSE tp / predicted END, 6) AS precision,
-         round(CASE WHEN support = 0 THEN 0 ELSE tp / support END, 6) AS recall,
-         round(CASE WHEN predicted + support = 0 THEN 0 ELSE 2 * tp / (predicted + support) END, 6) AS f1,
+         CASE WHEN predicted = 0 THEN 0 ELSE tp / predicted END AS precision,
+         CASE WHEN support = 0 THEN 0 ELSE tp / support END AS recall,
+         CASE WHEN predicted + support = 0 THEN 0 ELSE 2 * tp / (predicted + support) END AS f1,
          support, predicted
   FROM tallies
 )"""
@@ -197,12 +197,12 @@ report AS (
 RUN_CLASS_REPORT_SQL = f"WITH {CLASS_REPORT_CTE} SELECT * FROM report"
 
 RUN_REPORT_AVERAGES_SQL = f"""WITH {CLASS_REPORT_CTE}
-SELECT run_id, 'macro avg' AS average, round(avg(precision), 6) AS precision,
-       round(avg(recall), 6) AS recall, round(avg(f1), 6) AS f1, sum(support) AS support
+SELECT run_id, 'macro avg' AS average, avg(precision) AS precision,
+       avg(recall) AS recall, avg(f1) AS f1, sum(support) AS support
 FROM report GROUP BY run_id
 UNION ALL
-SELECT run_id, 'weighted avg', round(sum(precision * support) / sum(support), 6),
-       round(sum(recall * support) / sum(support), 6), round(sum(f1 * support) / sum(support), 6),
+SELECT run_id, 'weighted avg', sum(precision * support) / sum(support),
+       sum(recall * support) / sum(support), sum(f1 * support) / sum(support),
        sum(support)
 FROM report GROUP BY run_id"""
 
@@ -223,12 +223,12 @@ FROM matrix GROUP BY run_id, y"""
 
 CAMPAIGN_LABEL_SHARES_SQL = f"""WITH {CLEAN_CONTACTS_CTE}
 SELECT campaign_code, y AS label, count(*) AS records,
-       round(count(*) / sum(count(*)) OVER (PARTITION BY campaign_code), 6) AS share
+       count(*) / sum(count(*)) OVER (PARTITION BY campaign_code) AS share
 FROM labelled GROUP BY campaign_code, y"""
 
 MERGED_RUN_ACCURACY_SQL = f"""WITH {OUTCOME_MERGE_CTE}, {LATEST_OUTPUTS_CTE}
 SELECT o.run_id, count(*) AS pairs, count(*) FILTER (WHERE o.y_pred = m.y) AS correct,
-       round(count(*) FILTER (WHERE o.y_pred = m.y) / count(*), 6) AS accuracy,
+       count(*) FILTER (WHERE o.y_pred = m.y) / count(*) AS accuracy,
        count(*) FILTER (WHERE m.stored_y IS NULL OR m.stored_y <> m.y) AS changed
 FROM latest_outputs o JOIN merged m USING (row_id)
 WHERE o.y_pred IS NOT NULL AND m.y IS NOT NULL
@@ -256,7 +256,7 @@ CATEGORY_VOCABULARY_SQL = f"WITH {VOCABULARY_CTE} SELECT * FROM vocabulary"
 
 CATEGORY_SHARES_SQL = f"""WITH {VOCABULARY_CTE}
 SELECT column_name, value, count(*) AS records,
-       round(count(*) / (SELECT count(*) FROM labelled), 6) AS share
+       count(*) / (SELECT count(*) FROM labelled) AS share
 FROM cat_long GROUP BY column_name, value"""
 
 SLOT_LAYOUT_SQL = f"""WITH {VOCABULARY_CTE}
@@ -372,5 +372,5 @@ CLIENT_OUTCOMES_SQL = f"""WITH {CLEAN_CONTACTS_CTE}
 SELECT client_ref, count(*) AS calls, count(y) AS known,
        sum(CASE WHEN y = 'yes' THEN 1 ELSE 0 END) AS yes,
        CASE WHEN count(y) = 0 THEN 0.0
-            ELSE round(sum(CASE WHEN y = 'yes' THEN 1 ELSE 0 END) / count(y), 6) END AS yes_share
+            ELSE sum(CASE WHEN y = 'yes' THEN 1 ELSE 0 END) / count(y) END AS yes_share
 FROM clean GROUP BY client_ref"""

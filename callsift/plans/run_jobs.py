@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsift.operators import metrics
-from callsift.operators.metrics import DIGITS
 from callsift.operators.stored_runs import evaluation_pairs as pair_rows
 from callsift.operators.stored_runs import latest_outputs
 from callsift.plans.common import clean_narrow
@@ -81,7 +80,7 @@ def label_distribution_by_campaign(spark: SparkSession, base_dir: str) -> DataFr
               .agg(F.count(F.lit(1)).alias("records")))
     total = F.sum("records").over(Window.partitionBy("campaign_code"))
     return counts.select("campaign_code", "label", "records",
-                         F.round(F.col("records") / total, DIGITS).alias("share"))
+                         (F.col("records") / total).alias("share"))
 
 
 def client_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:

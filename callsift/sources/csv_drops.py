@@ -49,7 +49,8 @@ def parse_csv_lines(lines: DataFrame, columns=CSV_COLUMNS) -> ParsedDrops:
     """Typed rows ``(file_name, line_no, columns...)`` and rejected lines.
 
     Rejected lines are ``(file_name, line_no, reason, line)`` with reason
-    'field_count' or 'bad_number' and the line exactly as stored.  Header and
+    'bad_header' (the file's header lacks a column), 'field_count' or
+    'bad_number' and the line exactly as stored.  Header and
     blank lines appear in neither output.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
@@ -75,7 +76,10 @@ def parse_csv_lines(lines: DataFrame, columns=CSV_COLUMNS) -> ParsedDrops:
         raw = F.try_element_at(F.col("_f"), F.when(F.col(f"_p{i}") > 0, F.col(f"_p{i}")))
         located.append(F.nullif(F.nullif(raw, F.lit(NULL_TOKENS[0])), F.lit(NULL_TOKENS[1]))
                        .alias(f"_v{i}"))
-    fielded = joined.select("file_name", "line_no", "line", "_n", *located)
+    known = F.lit(True)
+    for i in range(n_cols):
+        known = known & (F.coalesce(F.col(f"_p{i}"), F.lit(0)) > 0)
+    fielded = joined.select("file_name", "line_no", "line", "_n", known.alias("_known"), *located)
 
     # Stage 2: type checks on the located text.
     bad_number = F.lit(False)
@@ -88,7 +92,7 @@ def parse_csv_lines(lines: DataFrame, columns=CSV_COLUMNS) -> ParsedDrops:
         else:
             continue
         bad_number = bad_number | ~ok
-    reason = (F.when(F.col("_n") != n_cols, F.lit("field_count"))
+    reason = (F.when(~F.col("_known"), F.lit("bad_header")).when(F.col("_n") != n_cols, F.lit("field_count"))
               .when(bad_number, F.lit("bad_number")))
     # The checks are wrapped in a one-row generator: filters on ``reason``
     # then stay above it instead of being pushed down and re-evaluating the

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from callsift.functions.text import quoted
-from callsift.spec import TABLE_SCHEMAS
+from callsift.spec import LABEL, TABLE_SCHEMAS
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -13,16 +14,23 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table as Parquet; known tables get their declared schema.
+    """Read one table as Parquet; known tables get their declared types.
 
-    Declaring the schema skips inference and makes a type drift in the files
-    an error at read time instead of a silent change downstream.
+    A type drift in the files is then an error at read time instead of a
+    silent change downstream.  So is a missing column, which Parquet would
+    fill with nulls; only requests may come without their placeholder label.
+    Columns that aren't declared keep their own type and place.
     """
-    reader = spark.read
-    schema = TABLE_SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    declared = TABLE_SCHEMAS.get(name)
+    if declared is None:
+        return spark.read.parquet(path)
+    stored = spark.read.parquet(path).schema
+    types = {f.name: f for f in declared}
+    missing = [c for c in types if c not in stored.names and (name, c) != ("scoring_requests", LABEL)]
+    if missing:
+        raise ValueError(f"{name} has no column {', '.join(missing)}")
+    return spark.read.schema(T.StructType([types.get(f.name, f) for f in stored])).parquet(path)
 
 
 def write_keyed_table(df: DataFrame, path: str, key: str, partition_by=()) -> DataFrame:

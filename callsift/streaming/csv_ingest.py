@@ -16,7 +16,7 @@ from callsift.sources.csv_drops import parse_csv_lines
 from callsift.spec import RAW_CSV_LINES_SCHEMA
 
 
-def raw_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def raw_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Raw lines from Parquet drop files arriving in ``landing_dir``, read with the declared schema."""
     return (spark.readStream.schema(RAW_CSV_LINES_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))

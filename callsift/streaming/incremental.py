@@ -5,18 +5,19 @@ state holds the current version of every record seen so far, valid or not,
 with its quarantine reason.  Each window is merged into it by ``row_id``: a
 later version replaces the stored one, an earlier or equal one changes
 nothing (a max-of-struct over ``loaded_at``, which is idempotent, so re-running
-a window is harmless).  After a window's new state is written, a commit marker
-names it; a restarted run resumes after the last committed window.
+a window is harmless).  Each new state gets a folder of its own; then a commit
+marker names it with the greatest ``loaded_at`` it holds, and a later run goes on
+from that time, included, since more rows of the same window may have come.
 
-Windows are aligned to a fixed origin, so every run cuts the same windows, and
-each window's rows are read with a ``loaded_at`` range filter that Parquet
-pushes down to the scan.
+Windows are aligned to a fixed origin and only those with rows are merged; a
+window's rows are read with a ``loaded_at`` range filter that Parquet pushes down
+to the scan.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,22 +29,15 @@ from callsift.streaming import storage
 ORIGIN = datetime(1970, 1, 1)
 
 
-@dataclass(frozen=True)
-class WindowPlan:
-    size: timedelta
-    first: int
-    last: int
-
-    def bounds(self, i: int) -> tuple[datetime, datetime]:
-        start = ORIGIN + self.size * i
-        return start, start + self.size
-
-
-def plan_windows(raw: DataFrame, size: timedelta) -> WindowPlan | None:
-    lo, hi = raw.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if lo is None:
-        return None
-    return WindowPlan(size, int((lo - ORIGIN) // size), int((hi - ORIGIN) // size))
+def filled_windows(raw: DataFrame, size: timedelta, since: datetime | None) -> list[tuple[datetime, datetime, datetime]]:
+    """Start, end and greatest ``loaded_at`` of each window with rows from ``since`` on."""
+    if since is not None:
+        raw = raw.filter(F.col("loaded_at") >= _ntz(since))
+    seconds = int(size.total_seconds())
+    number = F.floor(F.timestamp_diff("SECOND", _ntz(ORIGIN), F.col("loaded_at")) / seconds)
+    found = raw.filter(F.col("loaded_at").isNotNull()).groupBy(number.alias("i")).agg(F.max("loaded_at").alias("last")).collect()
+    starts = [(ORIGIN + size * r["i"], r["last"]) for r in sorted(found)]
+    return [(max(start, since) if since else start, start + size, last) for start, last in starts]
 
 
 def merge_window(state: DataFrame | None, window_rows: DataFrame) -> DataFrame:
@@ -61,35 +55,31 @@ def _ntz(t: datetime):
     return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def last_committed(spark: SparkSession, root: str) -> int | None:
-    names = [n for n in storage.list_names(spark, f"{root}/_commits") if n.isdigit()]
-    return max((int(n) for n in names), default=None)
+def last_commit(spark: SparkSession, root: str) -> dict | None:
+    """Number, state folder and greatest ``loaded_at`` of the newest commit."""
+    names = [int(n) for n in storage.list_names(spark, f"{root}/_commits") if n.isdigit()]
+    return json.loads(storage.read_text(spark, f"{root}/_commits/{max(names)}")) if names else None
 
 
 def run_incremental_ingest(spark: SparkSession, raw: DataFrame, root: str,
                            window: timedelta = timedelta(days=90),
                            max_windows: int | None = None) -> Ingested:
-    """Process the windows after the last committed one, then return clean table and quarantine.
+    """Process the rows since the last commit, then return clean table and quarantine.
 
     ``max_windows`` stops early (as a stopped run would); calling again resumes.
     """
-    plan = plan_windows(raw, window)
-    done = last_committed(spark, root)
-    state = spark.read.parquet(f"{root}/state/{done}") if done is not None else None
-    processed = 0
-    if plan is not None:
-        start = plan.first if done is None else done + 1
-        for i in range(start, plan.last + 1):
-            if max_windows is not None and processed >= max_windows:
-                break
-            lo, hi = plan.bounds(i)
-            rows = raw.filter((F.col("loaded_at") >= _ntz(lo)) & (F.col("loaded_at") < _ntz(hi)))
-            merged = merge_window(state, rows)
-            merged.write.mode("overwrite").parquet(f"{root}/state/{i}")
-            storage.write_text(spark, f"{root}/_commits/{i}",
-                               json.dumps({"window": i, "start": lo.isoformat(), "end": hi.isoformat()}))
-            state = spark.read.parquet(f"{root}/state/{i}")
-            processed += 1
+    done = last_commit(spark, root)
+    state = spark.read.parquet(done["state"]) if done else None
+    number = done["number"] if done else 0
+    since = datetime.fromisoformat(done["upto"]) if done else None
+    for start, end, last in filled_windows(raw, window, since)[:max_windows]:
+        rows = raw.filter((F.col("loaded_at") >= _ntz(start)) & (F.col("loaded_at") < _ntz(end)))
+        number += 1
+        path = f"{root}/state/{number}-{uuid.uuid4().hex[:8]}"
+        merge_window(state, rows).write.parquet(path)
+        storage.write_text(spark, f"{root}/_commits/{number}",
+                           json.dumps({"number": number, "state": path, "upto": last.isoformat()}))
+        state = spark.read.parquet(path)
     if state is None:
         state = merge_window(None, raw.limit(0))
     return split_validated(state, raw.columns)

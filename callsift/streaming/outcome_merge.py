@@ -20,7 +20,7 @@ from callsift.operators.outcomes import latest_report_summary, resolve_outcomes,
 from callsift.spec import OUTCOME_UPDATES_SCHEMA
 
 
-def update_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def update_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1000) -> DataFrame:
     return (spark.readStream.schema(OUTCOME_UPDATES_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
 

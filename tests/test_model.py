@@ -11,8 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from callsift.operators import metrics
-from callsift.operators.encoding import encode, fit_vocabulary, slot_layout_rows
-from callsift.operators.model import fit_classifier, score_requests
+from callsift.operators.encoding import encode, fit_vocabulary, slot_frame, slot_layout_rows, vocabulary_frame
+from callsift.operators.model import fit_classifier, load_classifier, save_classifier, score_requests
 from callsift.operators.profiling import constant_features
 from callsift.operators.split import holdout_split
 from callsift.plans import model_jobs
@@ -20,107 +20,71 @@ from callsift.plans.model_jobs import check_scorable
 from callsift.spec import FeatureSpec
 from tests.conftest import data_dir
 
-# A 49-row bank table in the layout of the classic marketing example: every
-# label is 'no', eleven features are constant, four names contain dots and one
-# is the SQL keyword 'default'.  Values are made up for the test.
-NUMERIC = ("age", "duration", "campaign", "pdays", "previous", "emp.var.rate",
-           "cons.price.idx", "cons.conf.idx", "euribor3m", "nr.employed")
-CATEGORY_COUNTS = {
-    "job": {"admin.": 10, "blue-collar": 11, "entrepreneur": 1, "housemaid": 2, "management": 3,
-            "retired": 2, "self-employed": 1, "services": 7, "technician": 9, "unemployed": 1,
-            "unknown": 2},
-    "marital": {"divorced": 2, "married": 36, "single": 10, "unknown": 1},
-    "education": {"basic.4y": 7, "basic.6y": 4, "basic.9y": 7, "high.school": 12,
-                  "professional.course": 4, "university.degree": 9, "unknown": 6},
-    "default": {"no": 34, "unknown": 15},
-    "housing": {"no": 22, "unknown": 1, "yes": 26},
-    "loan": {"no": 39, "unknown": 1, "yes": 9},
-    "contact": {"telephone": 49},
-    "month": {"may": 49},
-    "day_of_week": {"mon": 49},
-    "poutcome": {"nonexistent": 49},
+# A table of berth bookings in a harbour, made up for the test: every booking was
+# 'kept', some features are constant, names contain dots and one is the SQL
+# keyword 'order'.
+NUMERIC = ("length.m", "nights", "crew", "fee.eur")
+VALUES = {
+    "boat": ("barge", "cutter", "dinghy", "ketch", "yawl"),
+    "flag.state": ("is", "no", "pt"),
+    "order": ("phone", "walk-in"),
+    "pier": ("north",),
 }
-CATEGORICAL = tuple(CATEGORY_COUNTS)
-BANK_SPEC = FeatureSpec("row_id", "y", NUMERIC, CATEGORICAL)
-N = 49
+CATEGORICAL = tuple(VALUES)
+BERTHS = FeatureSpec("booking", "outcome", NUMERIC, CATEGORICAL)
+N = 30
+TYPES = {"booking": "bigint", "length.m": "double", "nights": "bigint", "crew": "bigint", "fee.eur": "double",
+         **dict.fromkeys(CATEGORICAL, "string"), "outcome": "string"}
 
 
-def _column(counts: dict[str, int], shift: int) -> list[str]:
-    values = [v for v, n in counts.items() for _ in range(n)]
-    return values[shift:] + values[:shift]
+def bookings(spark, rows):
+    return spark.createDataFrame([tuple(r[c] for c in TYPES) for r in rows], ", ".join(f"`{c}` {t}" for c, t in TYPES.items()))
 
 
-@pytest.fixture(scope="module")
-def bank(spark):
-    cats = {c: _column(counts, 7 * i) for i, (c, counts) in enumerate(CATEGORY_COUNTS.items())}
-    rows = []
-    for i in range(N):
-        rows.append((i + 1, 24 + (i * 7) % 36, 22 + 34 * i, 2 if i == 5 else 1, 999, 0, 1.1, 93.994,
-                     -36.4, 4.857, 5191, *[cats[c][i] for c in CATEGORICAL], "no"))
-    names = ("row_id",) + NUMERIC + CATEGORICAL + ("y",)
-    types = ["bigint", "bigint", "bigint", "bigint", "bigint", "bigint", "double", "double", "double",
-             "double", "bigint"] + ["string"] * (len(CATEGORICAL) + 1)
-    schema = ", ".join(f"`{n}` {t}" for n, t in zip(names, types))
-    return spark.createDataFrame(rows, schema)
+def booking(i: int, **changed) -> dict:
+    own = {"booking": i, "length.m": 6.5 + i % 9, "nights": 1 + i % 4, "crew": 2, "fee.eur": 31.5, "outcome": "kept"}
+    return own | {c: v[i % len(v)] for c, v in VALUES.items()} | changed
 
 
 @pytest.fixture(scope="module")
-def bank_model(bank):
-    split = holdout_split(bank, "row_id", 0.2, 42, features=BANK_SPEC.features).cache()
+def fitted(spark):
+    split = holdout_split(bookings(spark, [booking(i) for i in range(N)]), "booking", 0.2, 42, features=BERTHS.features).cache()
     vocab = fit_vocabulary(split, CATEGORICAL)
-    model = fit_classifier(split.filter(~F.col("is_test")), BANK_SPEC, vocab)
-    return split, vocab, model
-
-
-def test_slot_layout_of_the_bank_table(bank_model):
-    _, vocab, _ = bank_model
-    layout = slot_layout_rows(BANK_SPEC, vocab)
-    assert len(layout) == 44
-    assert [c for _, c, _ in layout[:10]] == list(NUMERIC)
-    first = {}
-    for slot, col, _ in layout:
-        first.setdefault(col, slot)
-    assert (first["job"], first["marital"], first["education"], first["default"]) == (10, 21, 25, 32)
-    assert (first["contact"], first["month"], first["day_of_week"], first["poutcome"]) == (40, 41, 42, 43)
-    assert [cat for _, col, cat in layout if col == "job"] == sorted(CATEGORY_COUNTS["job"])
-
-
-def test_one_class_table_gives_one_leaf_and_perfect_report(bank_model):
-    split, _, model = bank_model
-    assert split.filter("is_test").count() == 10
+    return split, vocab, fit_classifier(split.filter(~F.col("is_test")), BERTHS, vocab)
+
+
+def test_slots_follow_the_columns_and_their_sorted_values(spark, fitted):
+    split, vocab, _ = fitted
+    want = [(c, None) for c in NUMERIC] + [(c, v) for c in CATEGORICAL for v in sorted(VALUES[c])]
+    assert slot_layout_rows(BERTHS, vocab) == [(i, *x) for i, x in enumerate(want)]
+    stored = slot_frame(spark, BERTHS, vocabulary_frame(split, CATEGORICAL)).orderBy("slot").collect()
+    assert [tuple(r) for r in stored] == [(i, *x) for i, x in enumerate(want)]
+
+
+def test_one_class_table_gives_one_leaf_and_perfect_report(fitted):
+    split, _, model = fitted
+    assert split.filter("is_test").count() == math.ceil(0.2 * N)
     assert model.tree.numNodes == 1
-    preds = model.predict(split, keep=("row_id", "is_test", "y"))
-    assert {r["y_pred"] for r in preds.collect()} == {"no"}
-    counts = metrics.pair_counts(preds.filter("is_test"))
+    preds = model.predict(split, keep=("booking", "is_test", "outcome"))
+    assert {r["y_pred"] for r in preds.collect()} == {"kept"}
+    counts = metrics.pair_counts(preds.filter("is_test"), y="outcome")
     report = {r["label"]: r for r in metrics.report_with_summary(counts).collect()}
-    assert report["no"]["f1"] == 1.0 and report["no"]["support"] == 10
-    assert report["accuracy"]["precision"] == 1.0
-    assert [tuple(r) for r in metrics.confusion_matrix(counts).collect()] == [("no", "no", 10)]
-
-
-def _sample_record(spark):
-    # Made up for the test: a new client with three values the table never held.
-    row = {"row_id": 1000, "age": 35, "duration": 200, "campaign": 1, "pdays": 100, "previous": 0,
-           "emp.var.rate": 1.1, "cons.price.idx": 93.994, "cons.conf.idx": -36.4, "euribor3m": 4.857,
-           "nr.employed": 5191, "job": "manager", "marital": "married", "education": "university",
-           "default": "no", "housing": "yes", "loan": "no", "contact": "cellular", "month": "may",
-           "day_of_week": "mon", "poutcome": "nonexistent", "y": "unknown"}
-    kinds = {str: "string", float: "double", int: "bigint"}
-    schema = ", ".join(f"`{k}` {kinds[type(v)]}" for k, v in row.items())
-    return spark.createDataFrame([tuple(row.values())], schema)
-
-
-def test_unseen_values_fail_under_error_and_zero_under_ignore(spark, bank_model):
-    _, vocab, model = bank_model
-    record = _sample_record(spark)
+    assert report["kept"]["f1"] == report["accuracy"]["precision"] == 1.0 and report["kept"]["support"] == 6
+    assert [tuple(r) for r in metrics.confusion_matrix(counts).collect()] == [("kept", "kept", 6)]
+
+
+def test_unseen_values_fail_under_error_and_zero_under_ignore(spark, fitted):
+    _, vocab, model = fitted
+    record = bookings(spark, [booking(900, boat="raft", pier="south", crew=7)])
     with pytest.raises(ValueError, match="does not know"):
-        check_scorable(model, record, "row_id")
-    vec = encode(record, BANK_SPEC, vocab, policy="ignore", keep=("row_id",)) \
+        check_scorable(model, record, "booking")
+    vec = encode(record, BERTHS, vocab, policy="ignore", keep=("booking",)) \
         .select(vector_to_array("features").alias("v")).first()["v"]
-    assert len(vec) == 44
-    assert all(vec[i] == 0.0 for i in list(range(10, 21)) + list(range(25, 32)) + [40])
-    assert vec[3] == 100.0
-    assert model.predict(record, policy="ignore", keep=("row_id",)).first()["y_pred"] == "no"
+    layout = slot_layout_rows(BERTHS, vocab)
+    assert len(vec) == len(layout)
+    assert all(vec[i] == 0.0 for i, c, _ in layout if c in ("boat", "pier"))
+    assert sum(vec[i] for i, c, _ in layout if c in ("flag.state", "order")) == 2.0 and vec[NUMERIC.index("crew")] == 7.0
+    assert model.predict(record, policy="ignore", keep=("booking",)).first()["y_pred"] == "kept"
 
 
 def test_balanced_xor_is_not_split(spark):
@@ -156,20 +120,10 @@ def test_grown_tree_predicts_the_majority_of_each_combination(spark):
         assert preds[k] == expected, (a, b, c, counts)
 
 
-def test_text_variants_and_nulls_when_scoring(spark, bank_model):
-    _, _, model = bank_model
-    base = dict(zip(("row_id",) + NUMERIC + CATEGORICAL,
-                    (1, 30, 100, 1, 999, 0, 1.1, 93.994, -36.4, 4.857, 5191, "services", "single",
-                     "high.school", "no", "yes", "no", "telephone", "may", "mon", "nonexistent")))
-    # Made-up requests: one clean, one with case and edge-blank variants, one with a null.
-    variant = dict(base, row_id=2, job=" SERVICES ", marital="Single ", month="\tMAY")
-    missing = dict(base, row_id=3, loan=None)
-    cols = list(base)
-    types = {c: "string" if c in CATEGORICAL else ("double" if isinstance(base[c], float) else "bigint")
-             for c in cols}
-    df = spark.createDataFrame([tuple(r[c] for c in cols) for r in (base, variant, missing)],
-                               ", ".join(f"`{c}` {types[c]}" for c in cols))
-    out = {r["row_id"]: r for r in score_requests(model, df, key="row_id").collect()}
+def test_text_variants_and_nulls_when_scoring(spark, fitted):
+    # Made up: one clean booking, one with case and edge-blank variants, one with a null.
+    df = bookings(spark, [booking(1), booking(2, boat=" Cutter ", pier="\tNORTH"), booking(3, order=None)])
+    out = {r["booking"]: r for r in score_requests(fitted[2], df, key="booking").collect()}
     assert out[1]["status"] == out[2]["status"] == "scored"
     assert out[1]["y_pred"] == out[2]["y_pred"]
     assert out[3]["status"] == "rejected_null_feature" and out[3]["y_pred"] is None
@@ -189,13 +143,49 @@ def tables():
     return data_dir("sf0.01")
 
 
-def test_holdout_report_laws(spark, tables):
+def test_predictions_of_all_jobs_follow_one_tree(spark, tables):
+    from callsift.plans.common import labelled
+    from callsift.spec import FEATURES
+    every = {r["row_id"]: r for r in model_jobs.train_and_score(spark, tables).collect()}
+    held = {k for k, r in every.items() if r["is_test"]}
+    assert len(held) == math.ceil(0.2 * len(every))
+    right = {part: [r["y"] == r["y_pred"] for r in every.values() if r["is_test"] == part] for part in (True, False)}
+    assert sum(right[True]) / len(right[True]) >= 0.75 and sum(right[False]) / len(right[False]) >= 0.85
+    assert {r["row_id"]: r["y_pred"] for r in model_jobs.predict_table(spark, tables).collect()} == \
+        {k: r["y_pred"] for k, r in every.items()}
+    assert {r["row_id"]: r["y_pred"] for r in model_jobs.predict_holdout(spark, tables).collect()} == \
+        {k: every[k]["y_pred"] for k in held}
+    same: dict[tuple, str] = {}
+    for r in labelled(spark, tables).collect():
+        assert same.setdefault(tuple(r[c] for c in FEATURES), every[r["row_id"]]["y_pred"]) == every[r["row_id"]]["y_pred"]
     report = {r["label"]: r for r in model_jobs.train_and_evaluate(spark, tables).collect()}
-    n = spark.read.parquet(f"{tables}/contact_history.parquet").count()
-    assert report["accuracy"]["precision"] >= 0.75
-    supports = sum(r["support"] for k, r in report.items() if k in ("yes", "no"))
-    assert supports == report["accuracy"]["support"]
-    assert supports <= math.ceil(0.2 * n)
+    row = model_jobs.holdout_accuracy(spark, tables).first()
+    assert (row["test_rows"], row["correct"]) == (len(held), sum(right[True]))
+    assert report["accuracy"]["support"] == len(held)
+    assert abs(report["accuracy"]["precision"] - row["accuracy"]) < 1e-12
+    assert abs(report["weighted avg"]["recall"] - row["accuracy"]) < 1e-12
+
+
+def test_tree_description_and_train_vocabulary(spark):
+    small = data_dir("sf0.001")
+    slots = model_jobs.tree_fit(spark, small).collect()
+    assert [r["slot"] for r in slots] == list(range(len(slots))) and abs(sum(r["importance"] for r in slots) - 1) < 1e-9
+    report = {r["label"]: r for r in model_jobs.train_and_evaluate_train_vocab(spark, small).collect()}
+    assert report["accuracy"]["support"] == report["yes"]["support"] + report["no"]["support"]
+    assert abs(report["accuracy"]["recall"] - report["weighted avg"]["recall"]) < 1e-12
+
+
+def test_a_loaded_model_uses_the_saved_encoder(spark, fitted, tmp_path):
+    save_classifier(fitted[2], str(tmp_path / "model"), policy="error")
+    loaded = load_classifier(spark, str(tmp_path / "model"))
+    assert loaded.predict(fitted[0], keep=("booking",)).count() == N
+    with pytest.raises(ValueError, match="saved with"):
+        loaded.pipeline("ignore")
+    stage = next((tmp_path / "model" / "pipeline" / "stages").glob("0_*")) / "data"
+    for f in [*stage.glob("part-*"), *stage.glob(".part-*")]:
+        f.write_bytes(b"damaged for the test")
+    with pytest.raises(Exception):
+        load_classifier(spark, str(tmp_path / "model"))
 
 
 def test_continuous_tree_accuracy_floor(spark, tables):

@@ -26,7 +26,7 @@ def test_exact_and_matches_brute_force(spark, n):
 
 
 def test_refinement_levels(spark, monkeypatch):
-    monkeypatch.setattr(split, "FINAL_GROUP_LIMIT", 50)
+    monkeypatch.setattr(split, "PREFIX_STEP", 1)
     keys = list(range(3000))
     df = spark.range(3000).withColumnRenamed("id", "k")
     got = {r["k"] for r in split.holdout_split(df, "k").filter("is_test").collect()}
