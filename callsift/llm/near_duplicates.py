@@ -122,12 +122,15 @@ def candidate_pairs(texts: DataFrame, similarity: float, centres: int) -> DataFr
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose sets of shingles, from ``node`` and ``shingles``, have the similarity at least."""
+    """The pairs whose sets of shingles, from ``node`` and ``shingles``, have the similarity at least.
+
+    Pairs and nodes grow with the corpus, so the joins never broadcast them.
+    """
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stored(sets.join(ends, "node", "left_semi"), "shingles")
+    sets = stored(sets.join(ends.hint("merge"), "node", "left_semi"), "shingles")
     one, two = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
     common = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(one, "a").join(two, "b")
+    return (pairs.join(one.hint("merge"), "a").join(two.hint("merge"), "b")
             .filter(common >= F.lit(similarity) * (F.size("sa") + F.size("sb") - common)).select("a", "b"))
 
 
@@ -162,10 +165,10 @@ def near_duplicates(rows: DataFrame, id_column: str, similarity: float = SIMILAR
     only such.
     """
     rows = stored(rows.select("key", F.col("doc").getField(id_column).alias("id"), signed(F.col("doc.text")).alias("s"))
-                  .select("key", "id", "s.*", F.monotonically_increasing_id().alias("row")), "signatures")
+                  .select("key", "id", "s.*", F.size("s.shingles").alias("n"), F.monotonically_increasing_id().alias("row")), "signatures")
     texts = stored(rows.groupBy("print").agg(F.min("row").alias("node")), "texts")
-    first = rows.withColumn("node", F.col("row")).join(texts.select("node"), "node", "left_semi")
-    pairs = stored(candidate_pairs(first.select("node", F.size("shingles").alias("n"), "bands"), similarity, CENTRES), "pairs")
+    first = rows.select(F.col("row").alias("node"), "n", "bands").join(texts.select("node").hint("merge"), "node", "left_semi")
+    pairs = stored(candidate_pairs(first, similarity, CENTRES), "pairs")
     links = similar_pairs(pairs, rows.select(F.col("row").alias("node"), "shingles"), similarity)
     classes = texts.join(connected(links), "node", "left").select("print", F.coalesce("root", "node").alias("class"))
     members = stored(rows.select("key", "id", "print").join(classes, "print").drop("print"), "members")
