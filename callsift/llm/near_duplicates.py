@@ -1,4 +1,4 @@
-"""Near duplicates by ProbMinHash over weighted word shingles.
+"""Near duplicates by ProbMinHash over word shingles.
 
 Texts are compared by the sets of their five-word shingles.  Signatures of equal
 bands nominate pairs, and the sets themselves decide.  In a band's group, texts
@@ -27,17 +27,12 @@ BANDS, ROWS = 24, 5
 CENTRES = 3
 
 
-def weighted_shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text, sorted: 48-bit hash, text index, and weight.
-
-    A shingle that occurs n times weighs 1 + ln(n).
-    """
+def distinct_shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text, sorted: 48-bit hash and text index."""
     hashes, text, _ = shingles(words, k)
     packed = np.sort((text.astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16)))
-    first = np.flatnonzero(np.concatenate([[True], packed[1:] != packed[:-1]])) if len(packed) else np.zeros(0, np.int64)
-    times = np.diff(np.append(first, len(packed)))
-    packed = packed[first]
-    return packed & np.uint64(2**48 - 1), (packed >> np.uint64(48)).astype(np.int64), 1 + np.log(times)
+    packed = packed[np.append(True, packed[1:] != packed[:-1])[:len(packed)]]
+    return packed & np.uint64(2**48 - 1), (packed >> np.uint64(48)).astype(np.int64)
 
 
 def signatures(elements: np.ndarray, text: np.ndarray, weight: np.ndarray, n: int, m: int) -> np.ndarray:
@@ -87,8 +82,9 @@ def signed(text: Column, k: int = SHINGLE_WORDS, bands: int = BANDS, rows: int =
             words = split_words(some)
             ends = np.cumsum(words.counts)
             prints = [hashlib.blake2b(words.hashes[a:b], digest_size=16).digest() for a, b in zip([0, *ends], ends)]
-            elements, of, weight = weighted_shingles(words, k)
-            keys = band_keys(signatures(elements, of, weight, len(some), bands * rows), bands, rows)
+            elements, of = distinct_shingles(words, k)
+            # Equal weights: texts agree in a place as often as their sets are similar, however often a shingle repeats.
+            keys = band_keys(signatures(elements, of, np.ones(len(of)), len(some), bands * rows), bands, rows)
             full = words.counts > 0
             keys = pa.ListArray.from_arrays(pa.array([0, *np.where(full, bands, 0).cumsum()], pa.int32()),
                                             pa.array(keys[full].ravel().view(np.int64)))

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from callsift.llm import exact_duplicates, near_duplicates, repeated_lines
@@ -112,6 +113,14 @@ def test_signatures_estimate_probability_jaccard():
     assert abs((held[0] == held[1]).mean() - exact) < 0.03
 
 
+def test_repetition_changes_no_signature(spark):
+    draw = random.Random(8)
+    text, footer = " ".join(prose(draw, 100)), " ".join(prose(draw, 15))
+    rows = [(" ".join([text] + [footer] * n),) for n in (2, 50, 200)]
+    got = spark.createDataFrame(rows, "text string").select(near_duplicates.signed(F.col("text")).alias("s")).select("s.bands").distinct()
+    assert got.count() == 1
+
+
 def test_words_and_shingles_tell_texts_apart():
     texts = [b"a b c d e f", b"", b"b c d e f", b"a b", b"b a", b" a\tb ", b"x" * 600_000 + b" a b c d e f"]
     words = split_words(texts)
