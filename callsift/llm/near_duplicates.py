@@ -5,6 +5,10 @@ bands nominate pairs, and the sets themselves decide.  In a band's group, texts
 are compared with a few central ones instead of each with each: a group of
 edited copies has its original, or what is nearest to it, in most of its bands'
 groups, and the copies that are near to others are near to that one.
+
+That leaves out some pairs, which a prefix filter then finds exactly.  Shingles
+have one order for all texts, rare ones first.  Two similar sets share one of the
+first shingles of each, so texts of different classes that do are compared too.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsift.llm.tables import keyed_rows, read_documents, stored
@@ -26,6 +30,9 @@ BANDS, ROWS = 24, 5
 #: Central texts with which the others of a group are compared.
 CENTRES = 3
 
+#: Documents, about, by which frequent shingles are told, and in how many of them these are.
+SAMPLE, FREQUENT = 10_000, 3
+
 
 def distinct_shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text, sorted: 48-bit hash and text index."""
@@ -69,9 +76,51 @@ def band_keys(held: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys
 
 
-def signed(text: Column, k: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS) -> Column:
-    """``struct<print, bands, shingles>``: digest of the words, band keys and sorted shingles of each text."""
-    @F.arrow_udf("struct<print:binary,bands:array<bigint>,shingles:array<int>>")
+def frequent_shingles(texts: DataFrame, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several documents of a sample of ``text`` have, sorted, and in how many they are.
+
+    They only set the order of shingles, by which the work varies and the result doesn't.
+    """
+    @F.arrow_udf("array<bigint>")
+    def distinct(column):
+        import pyarrow as pa
+
+        parts = []
+        every = utf8(column)
+        for at in range(0, max(1, len(every)), 1000):
+            some = every[at:at + 1000]
+            elements, of = distinct_shingles(split_words(some), k)
+            parts.append(pa.ListArray.from_arrays(pa.array([0, *np.bincount(of, minlength=len(some)).cumsum()], pa.int32()),
+                                                  pa.array(elements.view(np.int64))))
+        return pa.concat_arrays(parts)
+
+    some = texts.sample(min(1.0, SAMPLE / max(1, texts.count())), seed=1)
+    found = (some.select(F.explode(distinct("text")).alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
+             .filter(F.col("n") >= FREQUENT).toArrow())
+    shingle, n = (found[c].to_numpy() for c in ("shingle", "n"))
+    order = np.argsort(shingle)
+    return shingle[order].astype(np.uint64), n[order].astype(np.int64)
+
+
+def first_shingles(elements: np.ndarray, text: np.ndarray, n: int, frequent: tuple[np.ndarray, np.ndarray],
+                   similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of each text, rare ones first, of which any set with the similarity has one; and their texts."""
+    known, times = frequent
+    rank = np.zeros(len(elements), np.int64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, elements), len(known) - 1)
+        rank = np.where(known[at] == elements, times[at], 0)
+    order = np.lexsort((elements, rank, text))
+    sizes = np.bincount(text, minlength=n)
+    place = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[text]
+    front = place <= (sizes - np.ceil(similarity * sizes - 1e-6))[text]
+    return elements[order][front], text[front]
+
+
+def signed(text: Column, frequent: tuple[np.ndarray, np.ndarray] = (np.zeros(0, np.uint64), np.zeros(0, np.int64)),
+           similarity: float = SIMILARITY, k: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS) -> Column:
+    """``struct<print, bands, shingles, front>``: digest of the words, band keys, sorted shingles and first ones of each text."""
+    @F.arrow_udf("struct<print:binary,bands:array<bigint>,shingles:array<int>,front:array<bigint>>")
     def sign(texts):
         import pyarrow as pa
 
@@ -90,7 +139,11 @@ def signed(text: Column, k: int = SHINGLE_WORDS, bands: int = BANDS, rows: int =
                                             pa.array(keys[full].ravel().view(np.int64)))
             low = (elements & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
             sets = pa.ListArray.from_arrays(pa.array([0, *np.bincount(of, minlength=len(some)).cumsum()], pa.int32()), pa.array(low))
-            parts.append(pa.StructArray.from_arrays([pa.array(prints, pa.binary()), keys, sets], names=["print", "bands", "shingles"]))
+            front, owner = first_shingles(elements, of, len(some), frequent, similarity)
+            front = pa.ListArray.from_arrays(pa.array([0, *np.bincount(owner, minlength=len(some)).cumsum()], pa.int32()),
+                                             pa.array(front.view(np.int64)))
+            parts.append(pa.StructArray.from_arrays([pa.array(prints, pa.binary()), keys, sets, front],
+                                                    names=["print", "bands", "shingles", "front"]))
         return pa.concat_arrays(parts)
 
     return sign(text)
@@ -117,6 +170,27 @@ def candidate_pairs(texts: DataFrame, similarity: float, centres: int) -> DataFr
             .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct())
 
 
+def missed_pairs(texts: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of different classes that may have the similarity; none that has it is left out.
+
+    ``texts`` has ``node``, ``n`` (shingles) and ``front``, and ``classes`` has
+    ``node`` and ``class``.  If a shingle is the first that two sets share, both
+    have all other common ones after it, so its place in a set limits the size
+    of the other (``most``).
+    """
+    most = F.floor((F.col("n") - F.col("place")) * F.lit((1 + similarity) / similarity) - F.col("n") + F.lit(1e-6))
+    fronts = texts.select("node", "n", F.posexplode("front").alias("place", "shingle")).select("shingle", "node", most.cast("int").alias("most"))
+    shared = fronts.withColumn("times", F.count("*").over(Window.partitionBy("shingle"))).filter("times > 1").drop("times")
+    shared = stored(shared, "shared")
+    known = stored(shared.join(classes.join(texts.select("node", "n"), "node"), "node"), "shared")
+    mixed = known.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    known = stored(known.join(mixed.select("shingle"), "shingle"), "shared")
+    one, two = (known.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "class", "n", "most")]) for x in "ab")
+    fit = (F.col("node_a") < F.col("node_b")) & (F.col("class_a") != F.col("class_b"))
+    fit &= (F.col("n_a") <= F.col("most_b")) & (F.col("n_b") <= F.col("most_a"))
+    return one.join(two, "shingle").filter(fit).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose sets of shingles, from ``node`` and ``shingles``, have the similarity at least.
 
@@ -160,13 +234,19 @@ def near_duplicates(rows: DataFrame, id_column: str, similarity: float = SIMILAR
     without any, a null text included; a text of fewer than five words equals
     only such.
     """
-    rows = stored(rows.select("key", F.col("doc").getField(id_column).alias("id"), signed(F.col("doc.text")).alias("s"))
+    frequent = frequent_shingles(rows.select("doc.text"))
+    rows = stored(rows.select("key", F.col("doc").getField(id_column).alias("id"), signed(F.col("doc.text"), frequent, similarity).alias("s"))
                   .select("key", "id", "s.*", F.size("s.shingles").alias("n"), F.monotonically_increasing_id().alias("row")), "signatures")
     texts = stored(rows.groupBy("print").agg(F.min("row").alias("node")), "texts")
-    first = rows.select(F.col("row").alias("node"), "n", "bands").join(texts.select("node").hint("merge"), "node", "left_semi")
+    nodes = rows.withColumnRenamed("row", "node")
+    first = nodes.select("node", "n", "bands").join(texts.select("node").hint("merge"), "node", "left_semi")
     pairs = stored(candidate_pairs(first, similarity, CENTRES), "pairs")
-    links = similar_pairs(pairs, rows.select(F.col("row").alias("node"), "shingles"), similarity)
-    classes = texts.join(connected(links), "node", "left").select("print", F.coalesce("root", "node").alias("class"))
+    near = connected(similar_pairs(pairs, nodes.select("node", "shingles"), similarity))
+    classes = stored(texts.join(near, "node", "left").select("node", F.coalesce("root", "node").alias("class")), "classes")
+    missed = stored(missed_pairs(nodes.select("node", "n", "front"), classes, similarity), "pairs")
+    links = similar_pairs(missed, nodes.select("node", "shingles"), similarity)
+    near = connected(links.union(classes.filter("node != class")))
+    classes = texts.join(near, "node", "left").select("print", F.coalesce("root", "node").alias("class"))
     members = stored(rows.select("key", "id", "print").join(classes, "print").drop("print"), "members")
     best = members.groupBy("class").agg(F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", "key")).alias("best"),
                                         F.count("*").alias("class_size"))

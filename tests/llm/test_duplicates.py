@@ -93,6 +93,18 @@ def test_near_duplicates_are_the_connected_texts(spark, documents):
     assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == set(got)
 
 
+def test_pairs_that_meet_only_through_a_template_are_found(spark, documents):
+    draw = random.Random(12)
+    template = prose(draw, 150)
+    texts = []
+    for _ in range(120):
+        own = prose(draw, 30)
+        texts += [" ".join(template + own), " ".join(template + own[:14] + prose(draw, 16))]
+    assert similarity(texts[0], texts[1]) >= 0.8 > similarity(texts[0], texts[2])
+    got = near_duplicates.find_near_duplicates(spark, documents(list(zip(range(240), texts, "s" * 240)))).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i in range(240)}
+
+
 def test_near_duplicates_of_odd_tables(spark, documents):
     assert near_duplicates.find_near_duplicates(spark, documents([])).count() == 0
     rows = [(None, "a b c d e f g", "s"), (3, "a b c d e f g", "s"), (3, "a b c d e f g", "s"), (4, "other words here", None)]
