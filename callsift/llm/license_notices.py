@@ -23,6 +23,12 @@ NAMES = {
 }
 OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+    the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list
+    of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
+    notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
+
 #: Longer notices that projects copy into their files.
 NOTICES = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -43,6 +49,18 @@ NOTICES = {
     "GPL-2.0": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
         General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
         option) any later version.""",
+    "AGPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.""",
+    "LGPL-3.0": """This library is free software: you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.""",
+    "LGPL-2.1": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or
+        (at your option) any later version.""",
+    "BSD-2-Clause": _BSD,
+    "BSD-3-Clause": f"""{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be used to
+        endorse or promote products derived from this software without specific prior written permission.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is

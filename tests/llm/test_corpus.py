@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 import corpus_pipeline
 from callsift.llm import licenses, mixing, quality, sharding
-from callsift.llm.license_notices import NOTICES
+from callsift.llm.license_notices import NOTICES, templates
 from tests.llm.conftest import COLUMNS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -64,6 +64,14 @@ def test_notices_are_found_in_place(spark, documents):
     assert licenses.scan_licenses(spark, documents([])).count() == 0
 
 
+def test_each_notice_is_found_under_its_own_licence():
+    found = licenses.Templates(tuple(templates())).find([f"Some words before. {t} And after.".encode() for t in NOTICES.values()])
+    assert [[m["license"] for m in ms] for ms in found] == [[name] for name in NOTICES]
+    assert {"BSD-2-Clause", "BSD-3-Clause", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0"} <= NOTICES.keys()
+    program = NOTICES["LGPL-3.0"].replace("This library", "This program")
+    assert [m["license"] for m in licenses.Templates(tuple(templates())).find([program.encode()])[0]] == ["LGPL-3.0"]
+
+
 def test_a_new_shard_takes_records_only_into_itself(spark, documents):
     rows = [(i, "é" * (i % 7), "s") for i in range(4000)] + [(5, None, None)] * 300 + [(None, "x", "s")]
     got = sharding.assign_shards(spark, documents(rows)).collect()
