@@ -24,30 +24,33 @@ LEAST_WORDS = 50
 
 
 def line_table(rows: DataFrame, least_words: int) -> DataFrame:
-    """A row for each line with a word, from ``key`` and ``text``, stored in order.
+    """A row for each line with a word, from ``key``, ``path`` and ``text``, stored in order.
 
-    ``pos`` numbers lines so that a text's lines are consecutive.  ``ahead`` is
+    ``pos`` numbers lines in the table's order: by file, row and line.  ``ahead`` is
     the length of the shortest run from the line on that has ``least_words``
     words, ``behind`` that of the shortest one that ends with it, 0 where the
     text has too few; ``last`` and ``first`` are those runs' outermost lines
     within the text, and ``room`` the lines from this one to the text's end.
     """
-    lines = rows.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.select("key", "line", word_count(F.col("content")).alias("words"), F.xxhash64("content").alias("h1"),
+    lines = rows.select("key", "path", F.col("key.row").alias("row"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    lines = lines.select("key", "path", "row", "line", word_count(F.col("content")).alias("words"), F.xxhash64("content").alias("h1"),
                          F.xxhash64(F.lit(1), "content").alias("h2")).filter("words > 0")
-    text = Window.partitionBy("key")
+    # The windows keep these ranges, as they are partitioned by the same columns.
+    lines = lines.repartitionByRange("path", "row")
+    text = Window.partitionBy("path", "row")
     upto = F.sum("words").over(text.orderBy("line").rowsBetween(Window.unboundedPreceding, 0))
     lines = lines.withColumn("upto", upto).withColumn("before", F.col("upto") - F.col("words"))
     forward = text.orderBy("before").rangeBetween(0, least_words - 1)
     backward = text.orderBy("upto").rangeBetween(1 - least_words, 0)
     total = F.max("upto").over(text)
-    return stored(lines.select(
-        "key", "line", "h1", "h2",
+    lines = lines.select(
+        "key", "path", "row", "line", "h1", "h2",
         F.when(total - F.col("before") >= least_words, F.count("*").over(forward)).otherwise(0).alias("ahead"),
         F.when(F.col("upto") >= least_words, F.count("*").over(backward)).otherwise(0).alias("behind"),
         F.max("line").over(forward).alias("last"), F.min("line").over(backward).alias("first"),
         F.count("*").over(text.orderBy("before").rowsBetween(0, Window.unboundedFollowing)).alias("room"),
-    ).withColumn("pos", F.monotonically_increasing_id()), "lines")
+    ).sortWithinPartitions("path", "row", "line")
+    return stored(lines.drop("path", "row").withColumn("pos", F.monotonically_increasing_id()), "lines")
 
 
 def _named(runs: DataFrame, by: list[str], name: str) -> DataFrame:
@@ -87,12 +90,13 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     """``doc`` (the whole row), ``text`` without its repeated runs, and the number of ``removed`` lines.
 
     Runs of whole lines with ``least_words`` words or more that stand earlier in
-    the table, or earlier in the same text, are removed; the first copy stays.
+    the table (by file name, then row), or earlier in the same text, are removed;
+    the first copy stays.
     Lines without words don't count, and go with the run around them.  A text
     may become empty; a null text stays null.
     """
     rows = keyed_rows(docs)
-    lines = line_table(rows.select("key", "doc.text"), least_words)
+    lines = line_table(rows.select("key", "path", "doc.text"), least_words)
     runs = repeated_runs(lines, least_words).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
     ends = F.transform("runs", lambda r: r["last"] + 1)
     starts = F.transform("runs", lambda r: r["first"])

@@ -24,7 +24,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
-    """``doc`` (the whole row as a struct) and ``key`` (unique, the same in every plan).
+    """``doc`` (the whole row as a struct), ``key`` (unique, the same in every plan) and ``path``, the row's file.
 
     The key is the row's place in its Parquet file, so no copy of the texts is
     needed to find a row again.  A table that isn't read straight from files
@@ -38,4 +38,4 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     else:
         row = F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in docs.columns])
     place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    return docs.select(row.alias("doc"), place.alias("key"))
+    return docs.select(row.alias("doc"), place.alias("key"), F.col("_metadata.file_path").alias("path"))

@@ -172,6 +172,21 @@ def test_repeated_runs_go_and_first_copies_stay(spark, documents, seed):
     assert corpus_pipeline.remove_repeated_lines(spark, docs, folder).columns == docs.columns
 
 
+def test_the_copy_in_the_earliest_row_stays_on_many_partitions(spark, documents):
+    draw = random.Random(3)
+    passages = [" ".join(prose(draw, 60)) for _ in range(40)]
+    folder = documents([(i, f"{passages[i % 40]}\n{i}", "s") for i in range(400)])
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    order = [r["doc_id"] for r in spark.read.parquet(f"{folder}/documents.parquet").orderBy(place).select("doc_id").collect()]
+    first = {i % 40: i for i in reversed(order)}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = repeated_lines.remove_repeated_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {r["doc_id"] for r in got if not r["removed_lines"]} == set(first.values())
+
+
 def test_long_passages_go_and_short_lines_stay(spark, documents):
     draw = random.Random(9)
     passage, short = " ".join(prose(draw, 60)), "A line that many share."
