@@ -374,3 +374,67 @@ SELECT client_ref, count(*) AS calls, count(y) AS known,
        CASE WHEN count(y) = 0 THEN 0.0
             ELSE sum(CASE WHEN y = 'yes' THEN 1 ELSE 0 END) / count(y) END AS yes_share
 FROM clean GROUP BY client_ref"""
+
+CONTACT_FEATURES_SQL = f"""WITH {CLEAN_CONTACTS_CTE},
+numbered AS (
+  SELECT *, row_number() OVER calls AS nth, lag(called_at) OVER calls AS last_at, lag(y) OVER calls AS last_y
+  FROM clean WINDOW calls AS (PARTITION BY client_ref ORDER BY called_at, row_id)
+),
+begun AS (
+  SELECT client_ref, campaign_code, min(nth) - 1 AS calls_before, arg_min({{'t': last_at, 'y': last_y}}, nth) AS prior
+  FROM numbered GROUP BY client_ref, campaign_code
+)
+SELECT row_id,
+       row_number() OVER (PARTITION BY client_ref, campaign_code ORDER BY nth) AS campaign,
+       CASE WHEN calls_before = 0 THEN 999 ELSE (epoch_us(called_at) - epoch_us(prior.t)) // 86400000000 END AS pdays,
+       calls_before AS previous,
+       CASE WHEN calls_before = 0 THEN 'nonexistent' WHEN prior.y = 'yes' THEN 'success'
+            WHEN prior.y = 'no' THEN 'failure' ELSE 'unknown' END AS poutcome
+FROM numbered JOIN begun USING (client_ref, campaign_code)"""
+
+_DRIFT_VALUES = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {'NULL' if c in NUMERIC else '{0}'} AS category, "
+    f"{f'CAST({c} AS DOUBLE)' if c in NUMERIC else 'NULL'} AS number FROM {{1}} WHERE {c} IS NOT NULL".replace("{0}", _norm(c))
+    for c in FEATURES)
+
+FEATURE_DRIFT_SQL = f"""WITH {CLEAN_CONTACTS_CTE},
+requests AS (SELECT * FROM scoring_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
+both_sides AS (SELECT *, 1 AS t, 0 AS r FROM ({_DRIFT_VALUES.replace("{1}", "labelled")})
+               UNION ALL SELECT *, 0, 1 FROM ({_DRIFT_VALUES.replace("{1}", "requests")})),
+totals AS (SELECT column_name, sum(t) AS train_values, sum(r) AS request_values FROM both_sides GROUP BY column_name),
+counts AS (SELECT column_name, category, number, sum(t) AS t, sum(r) AS r FROM both_sides GROUP BY ALL),
+shares AS (
+  SELECT column_name, category, t / train_values - r / request_values AS apart,
+         sum(t) OVER upto / train_values - sum(r) OVER upto / request_values AS apart_upto
+  FROM counts JOIN totals USING (column_name)
+  WINDOW upto AS (PARTITION BY column_name ORDER BY number RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+moved AS (SELECT column_name, CASE WHEN max(category) IS NULL THEN max(abs(apart_upto)) ELSE sum(abs(apart)) / 2 END AS drift
+          FROM shares GROUP BY column_name)
+SELECT column_name, CAST(train_values AS BIGINT) AS train_values, CAST(request_values AS BIGINT) AS request_values,
+       CASE WHEN train_values > 0 AND request_values > 0 THEN drift END AS drift
+FROM totals JOIN moved USING (column_name)"""
+
+RUN_COMPARISON_SQL = f"""WITH {PAIRS_CTE}
+SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS common, count_if(a.y_pred = b.y_pred) AS agree,
+       count_if(a.y_pred = a.y AND b.y_pred = b.y) AS both_correct, count_if(a.y_pred = a.y AND b.y_pred <> b.y) AS only_a_correct,
+       count_if(a.y_pred <> a.y AND b.y_pred = b.y) AS only_b_correct, count_if(a.y_pred <> a.y AND b.y_pred <> b.y) AS neither_correct
+FROM pairs a JOIN pairs b ON a.row_id = b.row_id AND a.run_id < b.run_id
+GROUP BY a.run_id, b.run_id"""
+
+_SEGMENTS = " UNION ALL ".join(
+    [f"SELECT run_id, y, y_pred, '{a}' AS column_a, {a} AS value_a, NULL AS column_b, NULL AS value_b FROM described" for a in CATEGORICAL]
+    + [f"SELECT run_id, y, y_pred, '{a}', {a}, '{b}', {b} FROM described"
+       for i, a in enumerate(CATEGORICAL) for b in CATEGORICAL[i + 1:]])
+
+WEAK_SEGMENTS_SQL = f"""WITH {PAIRS_CTE},
+described AS (SELECT pairs.run_id, pairs.y, pairs.y_pred, {", ".join(f"clean.{c}" for c in CATEGORICAL)} FROM pairs JOIN clean USING (row_id)),
+runs AS (SELECT run_id, count_if(y = y_pred) / count(*) AS of_run FROM pairs GROUP BY run_id),
+segments AS (SELECT run_id, column_a, value_a, column_b, value_b, count(*) AS pairs, count_if(y = y_pred) AS correct,
+                    count_if(y = y_pred) / count(*) AS accuracy FROM ({_SEGMENTS}) GROUP BY ALL),
+singles AS (SELECT * FROM segments WHERE column_b IS NULL)
+SELECT s.run_id, s.column_a, s.value_a, s.column_b, s.value_b, s.pairs, s.correct, s.accuracy, s.pairs * of_run - s.correct AS excess_errors
+FROM segments s JOIN runs USING (run_id)
+LEFT JOIN singles a ON s.column_b IS NOT NULL AND (a.run_id, a.column_a, a.value_a) = (s.run_id, s.column_a, s.value_a)
+LEFT JOIN singles b ON s.column_b IS NOT NULL AND (b.run_id, b.column_a, b.value_a) = (s.run_id, s.column_b, s.value_b)
+WHERE s.accuracy < of_run AND (s.column_b IS NULL OR (s.accuracy < a.accuracy AND s.accuracy < b.accuracy))"""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from callsift.operators import metrics
 from callsift.operators.stored_runs import evaluation_pairs as pair_rows
-from callsift.operators.stored_runs import latest_outputs
+from callsift.operators.stored_runs import compare_runs, latest_outputs, weak_segments
 from callsift.plans.common import clean_narrow
 from callsift.sources.tables import read_table
+from callsift.spec import CATEGORICAL
 
 RUN = ("run_id",)
 
@@ -96,3 +97,13 @@ def client_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count("y").cast("bigint").alias("known"),
         F.sum(F.when(F.col("y") == "yes", 1).otherwise(0)).cast("bigint").alias("yes"))
     return agg.withColumn("yes_share", metrics.ratio(F.col("yes"), F.col("known")))
+
+
+def compare_model_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each two stored runs on the records that both predicted: where they agree, and which is right."""
+    return compare_runs(evaluation_pairs(spark, base_dir))
+
+
+def find_weak_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of calls, by one or two categories, in which a stored run errs more often than elsewhere."""
+    return weak_segments(pair_rows(_outputs(spark, base_dir), _truth(spark, base_dir, CATEGORICAL), CATEGORICAL), CATEGORICAL)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from callsift.plans import encoding_jobs, ingest_jobs, model_jobs, outcome_jobs, run_jobs
+from callsift.plans import encoding_jobs, history_jobs, ingest_jobs, model_jobs, outcome_jobs, run_jobs
 from callsift.plans import reference_sql as sql
 from tests.compare import assert_same, duck
 
@@ -50,6 +50,10 @@ CASES = [
     (ingest_jobs.column_roles, sql.FEATURE_GROUPS_SQL),
     (ingest_jobs.schema_report, sql.COLUMN_TYPES_SQL),
     (run_jobs.client_outcome_summary, sql.CLIENT_OUTCOMES_SQL),
+    (run_jobs.compare_model_runs, sql.RUN_COMPARISON_SQL),
+    (run_jobs.find_weak_segments, sql.WEAK_SEGMENTS_SQL),
+    (history_jobs.derive_contact_features, sql.CONTACT_FEATURES_SQL),
+    (history_jobs.feature_drift_report, sql.FEATURE_DRIFT_SQL),
 ]
 
 
