@@ -2,8 +2,8 @@
 
 The vocabulary of each categorical column is its distinct non-null values in
 ascending code-point order (Spark compares strings by UTF-8 bytes, which is
-the same order).  It is computed by a distributed distinct; only the tree's
-encoder, which every task needs whole, has it collected.
+the same order).  It is computed by a distributed distinct and stays a table:
+values are encoded by joining with it.
 
 The encoded vector has the numeric features first (as doubles, unscaled),
 then one block per categorical column with one slot per vocabulary value.
@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,35 +60,40 @@ def vocabulary_frame(df: DataFrame, categorical) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Sorted values per categorical column, in encoding order."""
+    """The stored rows of ``vocabulary_frame`` and the width of each column's block.
 
-    columns: tuple[str, ...]
-    values: tuple[tuple[str, ...], ...]
+    Only the widths are held by the driver.  Encoding joins the values with
+    the table, which Spark broadcasts if it is small.
+    """
 
-    def of(self, column: str) -> tuple[str, ...]:
-        return self.values[self.columns.index(column)]
+    columns: tuple[str, ...]
+    widths: tuple[int, ...]
+    table: DataFrame
 
-    @property
-    def size(self) -> int:
-        return sum(len(v) for v in self.values)
+    def starts(self, spec: FeatureSpec) -> dict[str, int]:
+        """The first slot of each categorical column's block."""
+        found, at = {}, len(spec.numeric)
+        for c in spec.categorical:
+            found[c] = at
+            at += self.widths[self.columns.index(c)]
+        return found
 
-    def to_json(self) -> dict:
-        return {"columns": list(self.columns), "values": [list(v) for v in self.values]}
 
-    @classmethod
-    def from_json(cls, d: dict) -> "Vocabulary":
-        return cls(tuple(d["columns"]), tuple(tuple(v) for v in d["values"]))
+def fit_vocabulary(df: DataFrame, categorical) -> Vocabulary:
+    """The vocabulary of ``df``, whose text is already normalized."""
+    spark, columns = df.sparkSession, tuple(categorical)
+    if not columns:
+        return Vocabulary((), (), spark.createDataFrame([], "column_name string, value string, category_index int"))
+    path = new_work_dir(spark, "vocabulary")
+    vocabulary_frame(df, columns).write.parquet(path)
+    return stored_vocabulary(spark.read.parquet(path), columns)
 
 
-def fit_vocabulary(df: DataFrame, categorical) -> Vocabulary:
-    """The whole vocabulary of ``df`` (already normalized), for the tree's encoder."""
-    if not categorical:
-        return Vocabulary((), ())
-    rows = category_values(df, categorical).select("column_name", "value").collect()
-    by_col: dict[str, list[str]] = {c: [] for c in categorical}
-    for r in rows:
-        by_col[r["column_name"]].append(r["value"])
-    return Vocabulary(tuple(categorical), tuple(tuple(sorted(by_col[c])) for c in categorical))
+def stored_vocabulary(table: DataFrame, columns) -> Vocabulary:
+    """The vocabulary of a stored table; values may be missing from it, but keep their slots."""
+    widths = {r["column_name"]: r["width"] for r in
+              table.groupBy("column_name").agg((F.max("category_index") + 1).alias("width")).collect()}
+    return Vocabulary(tuple(columns), tuple(widths.get(c, 0) for c in columns), table)
 
 
 def numeric_input(i: int) -> str:
@@ -99,84 +104,63 @@ def category_input(i: int) -> str:
     return f"_cat{i}"
 
 
-def prepare_features(df: DataFrame, spec: FeatureSpec, keep=()) -> DataFrame:
-    """Project to generated column names: numerics as doubles, categories normalized.
+def prepare_features(df: DataFrame, spec: FeatureSpec, vocab: Vocabulary, policy: str, keep=()) -> DataFrame:
+    """``keep`` columns, numeric features as doubles and the index of each category.
 
     Generated names keep dotted or odd column names out of the ML stages, and
     normalizing here makes case and edge white space irrelevant at scoring time.
+    A value outside the vocabulary, or null, fails under ``error``; under
+    ``ignore`` it gets the index behind the last one, which has no slot.
     """
-    cols = [quoted(c) for c in keep]
-    cols += [quoted(c).cast("double").alias(numeric_input(i)) for i, c in enumerate(spec.numeric)]
-    cols += [normalize_text(quoted(c)).alias(category_input(i))
-             for i, c in enumerate(spec.categorical)]
-    return df.select(*cols)
+    if policy not in POLICIES:
+        raise ValueError(f"policy must be one of {POLICIES}, not {policy!r}")
+    names = [category_input(i) for i in range(len(spec.categorical))]
+    rows = df.select(*[quoted(c) for c in keep],
+                     *[quoted(c).cast("double").alias(numeric_input(i)) for i, c in enumerate(spec.numeric)],
+                     *[normalize_text(quoted(c)).alias(n) for n, c in zip(names, spec.categorical)])
+    indices = []
+    for name, c in zip(names, spec.categorical):
+        known = vocab.table.filter(F.col("column_name") == c).select(F.col("value").alias(f"{name}_value"), F.col("category_index").alias(f"{name}_at"))
+        rows = rows.join(known, F.col(name) == F.col(f"{name}_value"), "left")
+        width = vocab.widths[vocab.columns.index(c)]
+        unknown = F.lit(width) if policy == "ignore" else F.raise_error(
+            F.concat(F.lit(f"column {c!r} holds a value that the vocabulary does not know: "), F.coalesce(name, F.lit("null")))).cast("int")
+        index = F.when(F.col(f"{name}_at").isNotNull(), F.col(f"{name}_at")).otherwise(unknown)
+        indices.append(index.cast("double").alias(name, metadata=_index_metadata(width)))
+    return rows.select(*[quoted(c) for c in keep], *[numeric_input(i) for i in range(len(spec.numeric))], *indices)
+
+
+def _index_metadata(width: int) -> dict:
+    """Tells the one-hot encoder how many indices a column has, without naming its values."""
+    return {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
 
 
 def encoder_pipeline(spec: FeatureSpec, vocab: Vocabulary, policy: str,
                      features_col: str = "features") -> PipelineModel:
-    """Fitted stages: string indexing, one-hot blocks, vector assembly.
-
-    Both policies give the same width and slot positions.  ``error`` indexes
-    with ``handleInvalid='error'`` and keeps every slot; ``ignore`` maps an
-    unknown value to an extra index that ``dropLast`` then removes, leaving an
-    all-zero block.
-    """
-    if policy not in POLICIES:
-        raise ValueError(f"policy must be one of {POLICIES}, not {policy!r}")
+    """Fitted stages that turn ``prepare_features`` into a vector: one-hot blocks, then assembly."""
     n_cat = len(spec.categorical)
-    idx_cols = [f"_idx{i}" for i in range(n_cat)]
-    ohe_cols = [f"_ohe{i}" for i in range(n_cat)]
-    # One indexer per column: the multi-column constructor pads shorter label
-    # lists with nulls, which would turn null into a category.
-    indexers = [StringIndexerModel.from_labels(
-        list(vocab.of(c)), inputCol=category_input(i), outputCol=idx_cols[i],
-        handleInvalid="error" if policy == "error" else "keep")
-        for i, c in enumerate(spec.categorical)]
+    indices, blocks = [category_input(i) for i in range(n_cat)], [f"_ohe{i}" for i in range(n_cat)]
     assembler = VectorAssembler(
-        inputCols=[numeric_input(i) for i in range(len(spec.numeric))] + ohe_cols,
+        inputCols=[numeric_input(i) for i in range(len(spec.numeric))] + blocks,
         outputCol=features_col, handleInvalid="error" if policy == "error" else "keep")
     if n_cat == 0:
         return PipelineModel(stages=[assembler])
-    ohe = OneHotEncoder(inputCols=idx_cols, outputCols=ohe_cols,
-                        dropLast=(policy == "ignore"), handleInvalid="error")
-    # The encoder's sizes come from the indexer's metadata; fitting on an empty
-    # frame with the indexed schema reads no data.
-    spark = _active_session()
-    empty = spark.createDataFrame([], T.StructType(
-        [T.StructField(category_input(i), T.StringType()) for i in range(n_cat)]))
-    indexed = empty
-    for ix in indexers:
-        indexed = ix.transform(indexed)
-    ohe_model = ohe.fit(indexed)
-    return PipelineModel(stages=indexers + [ohe_model, assembler])
-
-
-def _active_session():
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        raise RuntimeError("no active Spark session")
-    return spark
+    # The encoder's sizes come from the columns' metadata, so no data is read.
+    empty = vocab.table.sparkSession.createDataFrame([], T.StructType(
+        [T.StructField(n, T.DoubleType(), True, _index_metadata(vocab.widths[vocab.columns.index(c)]))
+         for n, c in zip(indices, spec.categorical)]))
+    ohe = OneHotEncoder(inputCols=indices, outputCols=blocks, dropLast=True, handleInvalid="error")
+    return PipelineModel(stages=[ohe.fit(empty), assembler])
 
 
 def encode(df: DataFrame, spec: FeatureSpec, vocab: Vocabulary, policy: str = "error",
            keep=()) -> DataFrame:
     """Rows of ``df`` with the assembled ``features`` vector and the ``keep`` columns."""
-    prepared = prepare_features(df, spec, keep)
+    prepared = prepare_features(df, spec, vocab, policy, keep)
     out = encoder_pipeline(spec, vocab, policy).transform(prepared)
     return out.select(*[quoted(c) for c in keep], "features")
 
 
-def slot_layout_rows(spec: FeatureSpec, vocab: Vocabulary) -> list[tuple[int, str, str | None]]:
-    rows: list[tuple[int, str, str | None]] = [(i, c, None) for i, c in enumerate(spec.numeric)]
-    slot = len(spec.numeric)
-    for c in spec.categorical:
-        for v in vocab.of(c):
-            rows.append((slot, c, v))
-            slot += 1
-    return rows
-
-
 def slot_frame(spark, spec: FeatureSpec, vocab: DataFrame) -> DataFrame:
     """``(slot, column_name, category)`` from the rows of ``vocabulary_frame``.
 

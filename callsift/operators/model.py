@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions.text import quoted
 from callsift.operators.encoding import (
-    Vocabulary, category_input, encoder_pipeline, numeric_input, prepare_features,
+    Vocabulary, encode, encoder_pipeline, prepare_features,
 )
 from callsift.spec import FeatureSpec
 
@@ -32,6 +32,7 @@ MAX_DEPTH = 30
 MAX_BINS = 32
 SEED = 42
 PREDICTION = "y_pred"
+LEAF = "leaf"
 
 
 @dataclass(frozen=True)
@@ -62,22 +63,33 @@ class Classifier:
                                  labels=list(self.labels))
         return PipelineModel(stages=list(enc.stages) + [self.tree, to_label])
 
+    def transform(self, df: DataFrame, policy: str = "error", keep=()) -> DataFrame:
+        """``keep`` columns and all outputs of the stages, such as ``probability`` and ``LEAF``."""
+        return self.pipeline(policy).transform(prepare_features(df, self.spec, self.vocab, policy, keep))
+
     def predict(self, df: DataFrame, policy: str = "error", keep=()) -> DataFrame:
         """``keep`` columns plus ``y_pred`` for every row of ``df``."""
-        prepared = prepare_features(df, self.spec, keep)
-        return (self.pipeline(policy).transform(prepared)
-                .select(*[quoted(c) for c in keep], PREDICTION))
+        return self.transform(df, policy, keep).select(*[quoted(c) for c in keep], PREDICTION)
+
+    def used_values(self) -> DataFrame:
+        """The vocabulary rows on whose slots the tree splits; no other value can change a prediction."""
+        starts = self.vocab.starts(self.spec)
+        slots = self.tree.featureImportances.toArray().nonzero()[0].tolist()
+        used = [(c, s - starts[c]) for c, width in zip(self.vocab.columns, self.vocab.widths)
+                for s in slots if starts[c] <= s < starts[c] + width]
+        table = self.vocab.table
+        return table.join(table.sparkSession.createDataFrame(used, "column_name string, category_index int"),
+                          ["column_name", "category_index"], "left_semi")
 
 
 def fit_classifier(train: DataFrame, spec: FeatureSpec, vocab: Vocabulary,
-                   params: TreeParams = TreeParams()) -> Classifier:
-    """Fit the tree on labelled training rows (nulls rejected by the encoder)."""
+                   params: TreeParams = TreeParams(), policy: str = "error") -> Classifier:
+    """Fit the tree on labelled training rows; under ``error``, nulls and unknown values fail."""
     found = [r[0] for r in train.select(quoted(spec.label)).distinct().collect()]
     if None in found:
         raise ValueError("training rows must carry a label")
     labels = tuple(sorted(found))
-    prepared = prepare_features(train, spec, keep=(spec.label,))
-    encoded = encoder_pipeline(spec, vocab, "error").transform(prepared)
+    encoded = encode(train, spec, vocab, policy, keep=(spec.label,))
     label_indexer = StringIndexerModel.from_labels(
         list(labels), inputCol=spec.label, outputCol="_label", handleInvalid="error")
     indexed = label_indexer.transform(encoded).select("features", "_label")
@@ -85,14 +97,20 @@ def fit_classifier(train: DataFrame, spec: FeatureSpec, vocab: Vocabulary,
         featuresCol="features", labelCol="_label", impurity="gini",
         maxDepth=params.max_depth, maxBins=params.max_bins, seed=params.seed,
         minInstancesPerNode=params.min_instances_per_node, minInfoGain=0.0,
-        cacheNodeIds=True, checkpointInterval=10).fit(indexed)
+        cacheNodeIds=True, checkpointInterval=10, leafCol=LEAF).fit(indexed)
     return Classifier(spec, vocab, labels, tree)
 
 
 def save_classifier(model: Classifier, path: str, policy: str = "ignore") -> None:
-    """Save encoder and tree together as one pipeline, plus the spec and vocabulary."""
+    """Save encoder and tree together as one pipeline, plus the spec and the values they need.
+
+    Under ``ignore`` these are the values on which the tree splits; ``error``
+    has to know the whole vocabulary.
+    """
     model.pipeline(policy).write().overwrite().save(f"{path}/pipeline")
-    meta = {"spec": model.spec.to_json(), "vocab": model.vocab.to_json(),
+    values = model.used_values() if policy == "ignore" else model.vocab.table
+    values.select("column_name", "value", "category_index").write.mode("overwrite").parquet(f"{path}/vocabulary")
+    meta = {"spec": model.spec.to_json(), "columns": model.vocab.columns, "widths": model.vocab.widths,
             "labels": list(model.labels), "policy": policy}
     spark = SparkSession.getActiveSession()
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
@@ -103,9 +121,9 @@ def load_classifier(spark: SparkSession, path: str) -> Classifier:
     """Load a saved classifier; it predicts with the saved encoder and tree themselves."""
     pipeline = PipelineModel.read().session(spark).load(f"{path}/pipeline")
     meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-    tree = pipeline.stages[-2]
-    return Classifier(FeatureSpec.from_json(meta["spec"]), Vocabulary.from_json(meta["vocab"]),
-                      tuple(meta["labels"]), tree, (meta["policy"], pipeline))
+    vocab = Vocabulary(tuple(meta["columns"]), tuple(meta["widths"]), spark.read.parquet(f"{path}/vocabulary"))
+    return Classifier(FeatureSpec.from_json(meta["spec"]), vocab, tuple(meta["labels"]), pipeline.stages[-2],
+                      (meta["policy"], pipeline))
 
 
 def score_requests(model: Classifier, requests: DataFrame, key: str = "request_id") -> DataFrame:
@@ -126,7 +144,3 @@ def score_requests(model: Classifier, requests: DataFrame, key: str = "request_i
         F.when(F.col("_rejected"), "rejected_null_feature").otherwise("scored").alias("status"),
         F.when(F.col("_rejected"), F.lit(None).cast("string")).otherwise(F.col(PREDICTION))
         .alias(PREDICTION))
-
-
-__all__ = ["Classifier", "TreeParams", "fit_classifier", "save_classifier", "load_classifier",
-           "score_requests", "category_input", "numeric_input"]

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from callsift.functions.text import quoted
 from callsift.operators import metrics
-from callsift.operators.encoding import slot_layout_rows, unseen_values
+from callsift.operators.encoding import slot_frame, unseen_values
 from callsift.operators.ingest import pending_contacts
 from callsift.operators.model import (
     PREDICTION, Classifier, fit_classifier, load_classifier, save_classifier, score_requests,
@@ -72,16 +72,20 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return split_records(spark, base_dir).select("row_id", "is_test")
 
 
+def _slot_importances(wf: Workflow) -> DataFrame:
+    """``(slot, column_name, category, importance)`` of every slot of the feature vector."""
+    spark = wf.records.sparkSession
+    values = wf.model.tree.featureImportances.toArray()
+    split_on = spark.createDataFrame([(int(i), float(values[i])) for i in values.nonzero()[0]], "slot int, importance double")
+    return (slot_frame(spark, wf.spec, wf.vocab.table).join(split_on, "slot", "left")
+            .select("slot", "column_name", "category", F.coalesce("importance", F.lit(0.0)).alias("importance")))
+
+
 def tree_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fitted tree described per slot: source column, category and importance."""
     wf = workflow(spark, base_dir)
-    tree = wf.model.tree
-    importances = tree.featureImportances.toArray().tolist()
-    rows = [(slot, col, cat, float(importances[slot]), tree.depth, tree.numNodes)
-            for slot, col, cat in slot_layout_rows(wf.spec, wf.vocab)]
-    return spark.createDataFrame(
-        rows, "slot int, column_name string, category string, importance double, "
-              "tree_depth int, tree_nodes int")
+    size = {"tree_depth": F.lit(wf.model.tree.depth), "tree_nodes": F.lit(wf.model.tree.numNodes)}
+    return _slot_importances(wf).withColumns(size).orderBy("slot")
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,10 +96,8 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     importance rank by column name.
     """
     wf = workflow(spark, base_dir)
-    per_slot = wf.model.tree.featureImportances.toArray().tolist()
-    totals: dict[str, float] = {c: 0.0 for c in wf.spec.features}
-    for slot, col, _ in slot_layout_rows(wf.spec, wf.vocab):
-        totals[col] += float(per_slot[slot])
+    summed = _slot_importances(wf).groupBy("column_name").agg(F.sum("importance").alias("importance"))
+    totals = {c: 0.0 for c in wf.spec.features} | {r["column_name"]: r["importance"] for r in summed.collect()}
     ranked = sorted(totals.items(), key=lambda kv: (-round(kv[1], 6), kv[0]))
     rows = [(c, v, i + 1) for i, (c, v) in enumerate(ranked)]
     return spark.createDataFrame(rows, "column_name string, importance double, rank int")
@@ -158,13 +160,6 @@ def predict_pending_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     return wf.model.predict(pending, policy="ignore", keep=("row_id",))
 
 
-def vocabulary_frame_of(model: Classifier | Workflow) -> DataFrame:
-    """``(column_name, value)`` of a fitted vocabulary."""
-    spark = SparkSession.getActiveSession()
-    rows = [(c, v) for c in model.spec.categorical for v in model.vocab.of(c)]
-    return spark.createDataFrame(rows, "column_name string, value string")
-
-
 def score_new_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status and prediction of each scoring request, unseen values tolerated.
 
@@ -178,7 +173,7 @@ def score_new_records(spark: SparkSession, base_dir: str) -> DataFrame:
     features = T.StructType([T.StructField(n, t) for n, t in FEATURE_TYPES])
     requests = table_from_columns(read_table(spark, base_dir, "scoring_requests"), features,
                                   keep=("request_id",)).dropDuplicates(["request_id"])
-    unseen_values(requests, wf.spec, vocabulary_frame_of(wf.model)) \
+    unseen_values(requests, wf.spec, wf.vocab.table) \
         .write.mode("overwrite").parquet(f"{out}/unseen_values")
     return write_keyed_table(score_requests(wf.model, requests), f"{out}/scored", "request_id")
 
@@ -187,7 +182,7 @@ def check_scorable(model: Classifier | Workflow, records: DataFrame, key: str) -
     """Raise naming a column and value if any record has a null feature or an
     unseen category value; reads the records once per check, writes nothing."""
     spec = model.spec
-    unseen = unseen_values(records, spec, vocabulary_frame_of(model), key).limit(1).collect()
+    unseen = unseen_values(records, spec, model.vocab.table, key).limit(1).collect()
     if unseen:
         raise ValueError(f"column {unseen[0]['column_name']!r} holds value "
                          f"{unseen[0]['value']!r}, which the fitted vocabulary does not know")

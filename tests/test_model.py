@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from callsift.operators import metrics
-from callsift.operators.encoding import encode, fit_vocabulary, slot_frame, slot_layout_rows, vocabulary_frame
+from callsift.operators.encoding import encode, fit_vocabulary, slot_frame, vocabulary_frame
 from callsift.operators.model import fit_classifier, load_classifier, save_classifier, score_requests
 from callsift.operators.profiling import constant_features
 from callsift.operators.split import holdout_split
@@ -53,10 +53,14 @@ def fitted(spark):
     return split, vocab, fit_classifier(split.filter(~F.col("is_test")), BERTHS, vocab)
 
 
+def layout_of(spark, vocab):
+    return [tuple(r) for r in slot_frame(spark, BERTHS, vocab.table).orderBy("slot").collect()]
+
+
 def test_slots_follow_the_columns_and_their_sorted_values(spark, fitted):
     split, vocab, _ = fitted
     want = [(c, None) for c in NUMERIC] + [(c, v) for c in CATEGORICAL for v in sorted(VALUES[c])]
-    assert slot_layout_rows(BERTHS, vocab) == [(i, *x) for i, x in enumerate(want)]
+    assert layout_of(spark, vocab) == [(i, *x) for i, x in enumerate(want)]
     stored = slot_frame(spark, BERTHS, vocabulary_frame(split, CATEGORICAL)).orderBy("slot").collect()
     assert [tuple(r) for r in stored] == [(i, *x) for i, x in enumerate(want)]
 
@@ -80,7 +84,7 @@ def test_unseen_values_fail_under_error_and_zero_under_ignore(spark, fitted):
         check_scorable(model, record, "booking")
     vec = encode(record, BERTHS, vocab, policy="ignore", keep=("booking",)) \
         .select(vector_to_array("features").alias("v")).first()["v"]
-    layout = slot_layout_rows(BERTHS, vocab)
+    layout = layout_of(spark, vocab)
     assert len(vec) == len(layout)
     assert all(vec[i] == 0.0 for i, c, _ in layout if c in ("boat", "pier"))
     assert sum(vec[i] for i, c, _ in layout if c in ("flag.state", "order")) == 2.0 and vec[NUMERIC.index("crew")] == 7.0
