@@ -128,3 +128,16 @@ def report_with_summary(counts: DataFrame) -> DataFrame:
                                           "precision", "recall", "f1", "support")
     return (report.select("label", "precision", "recall", "f1", "support")
             .unionByName(acc).unionByName(avgs))
+
+
+def served_accuracy(scored: DataFrame, outcomes: DataFrame, key: str = "request_id") -> DataFrame:
+    """Predictions by month that proved right, among those whose outcome is known.
+
+    ``scored`` holds the key, ``requested_at`` and ``y_pred``, one row a request;
+    ``outcomes`` the key and ``y``.  Requests without an outcome count as scored only.
+    """
+    met = scored.join(outcomes, key, "left")
+    known, right = F.count("y"), F.count(F.when(F.col("y") == F.col("y_pred"), 1))
+    return met.groupBy(F.date_trunc("month", "requested_at").cast("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("scored"), known.alias("with_outcome"), F.count(F.when(F.col("y") == "yes", 1)).alias("actual_yes"),
+        right.alias("correct"), F.when(known > 0, right / known).alias("accuracy"))

@@ -25,15 +25,21 @@ def valid_updates(updates: DataFrame) -> DataFrame:
             .filter(F.col("y").isin(*OUTCOMES)))
 
 
-def latest_report_summary(updates: DataFrame) -> DataFrame:
-    """``(row_id, reported_at, any_yes, any_no)`` at each record's latest report time."""
+def latest_report_summary(updates: DataFrame, key: str = "row_id") -> DataFrame:
+    """``(key, reported_at, any_yes, any_no)`` at each record's latest report time."""
     yes = F.max(F.struct(F.col("reported_at").alias("t"), (F.col("y") == "yes").alias("v")))
     no = F.max(F.struct(F.col("reported_at").alias("t"), (F.col("y") == "no").alias("v")))
-    return (updates.groupBy("row_id").agg(yes.alias("_yes"), no.alias("_no"))
-            .select("row_id", F.col("_yes.t").alias("reported_at"),
+    return (updates.groupBy(key).agg(yes.alias("_yes"), no.alias("_no"))
+            .select(key, F.col("_yes.t").alias("reported_at"),
                     F.col("_yes.v").alias("any_yes"), F.col("_no.v").alias("any_no")))
 
 
+def settled_outcomes(updates: DataFrame, key: str) -> DataFrame:
+    """``(key, y)`` of each record whose latest reports agree."""
+    summary = latest_report_summary(valid_updates(updates), key).filter("any_yes != any_no")
+    return summary.select(key, F.when(F.col("any_yes"), "yes").otherwise("no").alias("y"))
+
+
 def resolve_outcomes(clean: DataFrame, summary: DataFrame) -> DataFrame:
     """``(row_id, y, from_update, reported_at)`` and the other columns of every clean record.
 

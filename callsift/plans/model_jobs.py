@@ -13,6 +13,7 @@ from callsift.operators.ingest import pending_contacts
 from callsift.operators.model import (
     PREDICTION, Classifier, fit_classifier, load_classifier, save_classifier, score_requests,
 )
+from callsift.operators.outcomes import settled_outcomes
 from callsift.plans.common import Workflow, contacts, split_records, workflow
 from callsift.session import new_work_dir
 from callsift.sources.rows import table_from_columns
@@ -178,6 +179,13 @@ def score_new_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_keyed_table(score_requests(wf.model, requests), f"{out}/scored", "request_id")
 
 
+def served_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """By month, how many scored requests have an outcome by now, and how many of these were predicted rightly."""
+    times = read_table(spark, base_dir, "scoring_requests").select("request_id", "requested_at").dropDuplicates(["request_id"])
+    scored = score_new_records(spark, base_dir).filter("status = 'scored'").join(times, "request_id")
+    return metrics.served_accuracy(scored, settled_outcomes(read_table(spark, base_dir, "request_outcomes"), "request_id"))
+
+
 def check_scorable(model: Classifier | Workflow, records: DataFrame, key: str) -> None:
     """Raise naming a column and value if any record has a null feature or an
     unseen category value; reads the records once per check, writes nothing."""

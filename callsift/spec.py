@@ -73,6 +73,11 @@ OUTCOME_UPDATES_SCHEMA = _struct((
     ("received_at", T.TimestampNTZType()),
 ))
 
+REQUEST_OUTCOMES_SCHEMA = _struct((
+    ("outcome_id", T.LongType()), ("request_id", T.LongType()), ("y", T.StringType()),
+    ("reported_at", T.TimestampNTZType()), ("received_at", T.TimestampNTZType()),
+))
+
 MODEL_OUTPUTS_SCHEMA = _struct((
     ("output_id", T.LongType()), ("run_id", T.StringType()), ("row_id", T.LongType()),
     ("y_pred", T.StringType()), ("scored_at", T.TimestampNTZType()),
@@ -90,6 +95,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "contact_history": CONTACT_HISTORY_SCHEMA,
     "scoring_requests": SCORING_REQUESTS_SCHEMA,
     "outcome_updates": OUTCOME_UPDATES_SCHEMA,
+    "request_outcomes": REQUEST_OUTCOMES_SCHEMA,
     "model_outputs": MODEL_OUTPUTS_SCHEMA,
     "raw_csv_lines": RAW_CSV_LINES_SCHEMA,
     "feature_roles": FEATURE_ROLES_SCHEMA,

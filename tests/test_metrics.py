@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from callsift.operators import metrics
+from callsift.operators.metrics import served_accuracy
+from callsift.operators.outcomes import settled_outcomes
+from callsift.plans.model_jobs import score_new_records
+from callsift.plans.model_jobs import served_accuracy as served_months
+from tests.conftest import data_dir
 
 PAIRS = [("a", "a"), ("a", "a"), ("a", "c"), ("b", "a"), ("b", "b"), ("d", "a")]
 
@@ -63,3 +69,24 @@ def test_groups_are_independent(spark):
     summary = {r["label"]: r for r in metrics.report_with_summary(metrics.pair_counts(df)).collect()}
     assert summary["accuracy"]["support"] == 3
     assert summary["accuracy"]["precision"] == pytest.approx(0.666667, abs=1e-6)
+
+
+def test_served_predictions_meet_their_latest_outcome(spark):
+    # Made-up requests: right, wrong, corrected later, reports that disagree, no report, useless reports.
+    scored = spark.createDataFrame([(i, f"2026-0{1 + i // 4}-28 23:59:59", "yes" if i % 2 else "no") for i in range(9)],
+                                   "request_id bigint, requested_at string, y_pred string") \
+        .withColumn("requested_at", F.col("requested_at").cast("timestamp_ntz"))
+    reports = [(0, " No", 1), (1, "NO ", 1), (2, "yes", 1), (2, "no\t", 2), (3, "yes", 5), (3, "no", 5), (3, "yes", 4),
+               (4, None, 1), (5, "maybe", 9), (5, "yes", 3), (99, "yes", 1)]
+    outcomes = settled_outcomes(spark.createDataFrame(reports * 2, "request_id bigint, y string, reported_at int"), "request_id")
+    got = {str(r["month"]): tuple(r)[1:] for r in served_accuracy(scored, outcomes).collect()}
+    assert got == {"2026-01-01": (4, 3, 0, 2, 2 / 3), "2026-02-01": (4, 1, 1, 1, 1.0), "2026-03-01": (1, 0, 0, 0, None)}
+
+
+def test_requests_are_served_once_whatever_was_redelivered(spark):
+    base = data_dir("sf0.001")
+    rows = served_months(spark, base).collect()
+    scored = score_new_records(spark, base).filter("status = 'scored'").count()
+    assert sum(r["scored"] for r in rows) == scored
+    assert all(r["correct"] <= r["with_outcome"] <= r["scored"] for r in rows)
+    assert sum(r["correct"] for r in rows) >= 0.65 * sum(r["with_outcome"] for r in rows)
