@@ -41,21 +41,22 @@ def settled_outcomes(updates: DataFrame, key: str) -> DataFrame:
 
 
 def resolve_outcomes(clean: DataFrame, summary: DataFrame) -> DataFrame:
-    """``(row_id, y, from_update, reported_at)`` and the other columns of every clean record.
+    """``(row_id, y, from_update, reported_at)`` and the other columns of every clean record."""
+    return settle(clean.join(summary, "row_id", "left"))
+
+
+def settle(reported: DataFrame) -> DataFrame:
+    """Outcomes of records that carry the summary of their latest reports, null where there is none.
 
     A record takes the outcome of its latest reports when they agree; when they
     disagree, or there is none, it keeps its stored ``y``.
     """
-    agreed = F.col("any_yes") != F.col("any_no")
+    settled = F.coalesce(F.col("any_yes") != F.col("any_no"), F.lit(False))
     new_y = F.when(F.col("any_yes"), F.lit("yes")).otherwise(F.lit("no"))
-    joined = clean.withColumnRenamed("y", "_y0").join(summary, "row_id", "left")
-    settled = F.coalesce(agreed, F.lit(False))
-    return joined.select(
-        "row_id",
-        F.when(settled, new_y).otherwise(F.col("_y0")).alias("y"),
-        settled.alias("from_update"),
-        F.when(settled, F.col("reported_at")).alias("reported_at"),
-        *[quoted(c) for c in clean.columns if c not in ("row_id", "y")])
+    used = ("row_id", "y", "reported_at", "any_yes", "any_no")
+    return reported.select(
+        "row_id", F.when(settled, new_y).otherwise(F.col("y")).alias("y"), settled.alias("from_update"),
+        F.when(settled, F.col("reported_at")).alias("reported_at"), *[quoted(c) for c in reported.columns if c not in used])
 
 
 def merge_outcomes(clean: DataFrame, updates: DataFrame) -> DataFrame:

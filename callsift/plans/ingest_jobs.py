@@ -12,7 +12,7 @@ from callsift.plans.common import clean_narrow, contacts, spec_from_roles
 from callsift.session import new_work_dir
 from callsift.sources import rows as row_sources
 from callsift.streaming.incremental import run_incremental_ingest
-from callsift.sources.csv_drops import parse_csv_lines
+from callsift.sources.csv_drops import parse_csv_lines, write_parsed
 from callsift.sources.tables import read_table
 from callsift.spec import FEATURE_TYPES, FEATURES, LABEL, NUMERIC, REFERENCE_HEADER
 
@@ -65,9 +65,7 @@ def dedupe_scoring_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed call records parsed from the raw CSV drops; rejected lines are stored aside."""
-    parsed = parse_csv_lines(read_table(spark, base_dir, "raw_csv_lines"))
-    parsed.rejected.write.parquet(new_work_dir(spark, "csv-rejected"))
-    return parsed.rows
+    return write_parsed(read_table(spark, base_dir, "raw_csv_lines"), new_work_dir(spark, "csv")).rows
 
 
 def csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,14 +25,15 @@ CSV_COLUMNS: tuple[tuple[str, T.DataType], ...] = FEATURE_TYPES + ((LABEL, T.Str
 
 SEPARATOR = ";"
 BOM = "\ufeff"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A pattern ends with \z, as $ would also match before a line end within the text.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 NULL_TOKENS = ("NA", "")
 
 
 def _unquote(c: Column) -> Column:
     """Remove one pair of enclosing double quotes."""
-    return F.regexp_replace(c, r'^"(.*)"$', "$1")
+    return F.regexp_replace(c, r'(?s)^"(.*)"\z', "$1")
 
 
 def _fields(text: Column) -> Column:
@@ -41,19 +42,36 @@ def _fields(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class ParsedDrops:
-    rows: DataFrame
-    rejected: DataFrame
+    """Parsed lines of both kinds in one table, told apart by ``rejected``."""
+
+    lines: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """``(file_name, line_no, columns...)`` of the valid lines."""
+        return self.lines.filter(~F.col("rejected")).drop("rejected", "reason", "line")
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.lines.filter("rejected").select("file_name", "line_no", "reason", "line")
+
+
+def write_parsed(lines: DataFrame, path: str) -> ParsedDrops:
+    """Parse the lines once, and store valid and rejected ones in a folder each."""
+    parsed = parse_csv_lines(lines).lines
+    parsed.write.mode("overwrite").partitionBy("rejected").parquet(path)
+    return ParsedDrops(lines.sparkSession.read.schema(parsed.schema).parquet(path))
 
 
 def parse_csv_lines(lines: DataFrame, columns=CSV_COLUMNS) -> ParsedDrops:
     """Typed rows ``(file_name, line_no, columns...)`` and rejected lines.
 
     Rejected lines are ``(file_name, line_no, reason, line)`` with reason
-    'bad_header' (the file's header lacks a column), 'field_count' or
-    'bad_number' and the line exactly as stored.  Header and
-    blank lines appear in neither output.
+    'field_count', 'bad_number' or 'bad_header' (the file's header lacks a
+    column) and the line exactly as stored.  Header and blank lines appear in
+    neither output.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^" + BOM, "")).otherwise(text)
     prepared = lines.select("file_name", "line_no", "line", text.alias("text"))
 
@@ -88,12 +106,12 @@ def parse_csv_lines(lines: DataFrame, columns=CSV_COLUMNS) -> ParsedDrops:
         if isinstance(dtype, T.LongType):
             ok = value.isNull() | (value.rlike(INTEGER_PATTERN) & value.try_cast("bigint").isNotNull())
         elif isinstance(dtype, T.DoubleType):
-            ok = value.isNull() | value.rlike(DECIMAL_PATTERN)
+            ok = value.isNull() | (value.rlike(DECIMAL_PATTERN) & value.try_cast("double").isNotNull())
         else:
             continue
         bad_number = bad_number | ~ok
-    reason = (F.when(~F.col("_known"), F.lit("bad_header")).when(F.col("_n") != n_cols, F.lit("field_count"))
-              .when(bad_number, F.lit("bad_number")))
+    reason = (F.when(F.col("_n") != n_cols, F.lit("field_count")).when(bad_number, F.lit("bad_number"))
+              .when(~F.col("_known"), F.lit("bad_header")))
     # The checks are wrapped in a one-row generator: filters on ``reason``
     # then stay above it instead of being pushed down and re-evaluating the
     # field extraction once per reference.
@@ -101,9 +119,7 @@ def parse_csv_lines(lines: DataFrame, columns=CSV_COLUMNS) -> ParsedDrops:
                                         *[F.col(f"_v{i}") for i in range(n_cols)])))
     staged = fielded.select("file_name", "line_no", "line", checked)
 
-    rows = staged.filter(F.col("reason").isNull()).select(
-        "file_name", "line_no",
-        *[F.col(f"_v{i}").cast(dtype).alias(name) for i, (name, dtype) in enumerate(columns)])
-    rejected = staged.filter(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "reason", "line")
-    return ParsedDrops(rows, rejected)
+    rejected = F.col("reason").isNotNull()
+    typed = [F.when(~rejected, F.col(f"_v{i}").try_cast(dtype)).alias(name) for i, (name, dtype) in enumerate(columns)]
+    return ParsedDrops(staged.select("file_name", "line_no", *typed, "reason", F.when(rejected, F.col("line")).alias("line"),
+                                     rejected.alias("rejected")))

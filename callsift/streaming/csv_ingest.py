@@ -2,8 +2,8 @@
 
 The source delivers raw lines ``(file_name, line_no, line)`` with every line
 of a file in the same micro-batch, so each batch is parsed exactly as the
-batch parser parses whole files.  Valid rows and rejected lines are written
-to two tables under a folder per batch id; a re-run of a batch after a
+batch parser parses whole files, and once.  Valid rows and rejected lines are
+written together under a folder per batch id; a re-run of a batch after a
 restart overwrites its own folder, so nothing is lost or written twice.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from callsift.sources.csv_drops import parse_csv_lines
+from callsift.sources.csv_drops import ParsedDrops, parse_csv_lines, write_parsed
 from callsift.spec import RAW_CSV_LINES_SCHEMA
 
 
@@ -22,20 +22,19 @@ def raw_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
 
 
-def start_csv_ingest(lines: DataFrame, rows_dir: str, rejected_dir: str, checkpoint_dir: str,
+def start_csv_ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str,
                      available_now: bool = True) -> StreamingQuery:
     """Start the ingest; returns the running query."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_csv_lines(batch)
-        parsed.rows.write.mode("overwrite").parquet(f"{rows_dir}/batch={batch_id}")
-        parsed.rejected.write.mode("overwrite").parquet(f"{rejected_dir}/batch={batch_id}")
+        write_parsed(batch, f"{out_dir}/batch={batch_id}")
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested table: all batch folders, without the batch column."""
-    return spark.read.parquet(table_dir).drop("batch")
+def read_ingested(spark: SparkSession, out_dir: str) -> ParsedDrops:
+    """Valid rows and rejected lines of all batches."""
+    schema = parse_csv_lines(spark.createDataFrame([], RAW_CSV_LINES_SCHEMA)).lines.schema
+    return ParsedDrops(spark.read.schema(schema.add("batch", "bigint")).parquet(out_dir).drop("batch"))

@@ -2,12 +2,12 @@
 
 The raw table is processed in successive load windows of ``loaded_at``.  The
 state holds the current version of every record seen so far, valid or not,
-with its quarantine reason.  Each window is merged into it by ``row_id``: a
-later version replaces the stored one, an earlier or equal one changes
-nothing (a max-of-struct over ``loaded_at``, which is idempotent, so re-running
-a window is harmless).  Each new state gets a folder of its own; then a commit
-marker names it with the greatest ``loaded_at`` it holds, and a later run goes on
-from that time, included, since more rows of the same window may have come.
+with its quarantine reason, in buckets by ``row_id``.  Each window is merged into
+the buckets of its own records: a later version replaces the stored one, an
+earlier or equal one changes nothing (a max-of-struct over ``loaded_at``, which is
+idempotent, so re-running a window is harmless).  Other buckets keep their files.
+A commit names the greatest ``loaded_at`` that the state holds, and a later run
+goes on from that time, included, since more rows of the same window may have come.
 
 Windows are aligned to a fixed origin and only those with rows are merged; a
 window's rows are read with a ``loaded_at`` range filter that Parquet pushes down
@@ -16,15 +16,14 @@ to the scan.
 
 from __future__ import annotations
 
-import json
-import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.operators.ingest import Ingested, current_versions, split_validated, validated_versions
-from callsift.streaming import storage
+from callsift.spec import KEY
+from callsift.streaming.bucketed import BUCKETS, open_table
 
 ORIGIN = datetime(1970, 1, 1)
 
@@ -55,31 +54,18 @@ def _ntz(t: datetime):
     return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def last_commit(spark: SparkSession, root: str) -> dict | None:
-    """Number, state folder and greatest ``loaded_at`` of the newest commit."""
-    names = [int(n) for n in storage.list_names(spark, f"{root}/_commits") if n.isdigit()]
-    return json.loads(storage.read_text(spark, f"{root}/_commits/{max(names)}")) if names else None
-
-
 def run_incremental_ingest(spark: SparkSession, raw: DataFrame, root: str,
                            window: timedelta = timedelta(days=90),
-                           max_windows: int | None = None) -> Ingested:
+                           max_windows: int | None = None, buckets: int = BUCKETS) -> Ingested:
     """Process the rows since the last commit, then return clean table and quarantine.
 
     ``max_windows`` stops early (as a stopped run would); calling again resumes.
     """
-    done = last_commit(spark, root)
-    state = spark.read.parquet(done["state"]) if done else None
-    number = done["number"] if done else 0
-    since = datetime.fromisoformat(done["upto"]) if done else None
+    table = open_table(spark, root, KEY, buckets)
+    since = datetime.fromisoformat(table.note) if table.note else None
     for start, end, last in filled_windows(raw, window, since)[:max_windows]:
         rows = raw.filter((F.col("loaded_at") >= _ntz(start)) & (F.col("loaded_at") < _ntz(end)))
-        number += 1
-        path = f"{root}/state/{number}-{uuid.uuid4().hex[:8]}"
-        merge_window(state, rows).write.parquet(path)
-        storage.write_text(spark, f"{root}/_commits/{number}",
-                           json.dumps({"number": number, "state": path, "upto": last.isoformat()}))
-        state = spark.read.parquet(path)
-    if state is None:
-        state = merge_window(None, raw.limit(0))
-    return split_validated(state, raw.columns)
+        touched = table.touched(rows)
+        table = table.replace(merge_window(table.read(touched), rows), touched, last.isoformat())
+    state = table.read()
+    return split_validated(merge_window(None, raw.limit(0)) if state is None else state, raw.columns)

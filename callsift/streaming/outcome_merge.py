@@ -1,13 +1,15 @@
 """Streaming merge of outcome reports into the clean call records.
 
-State per record is the latest-report summary of the batch merge:
-``max(struct(reported_at, is_yes))`` and ``max(struct(reported_at, is_no))``.
-Both are ordinary streaming aggregates kept in the state store, and both are
-insensitive to arrival order, micro-batch boundaries and repeats, so however
-late a report arrives the final state equals the batch result.  Each
-micro-batch's updated summaries are written under a folder per batch id
-(idempotent on re-run); the current summary of a record is the one from its
-latest batch.
+The contact table is kept in buckets by ``row_id``.  Beside each record's stored
+outcome it holds the summary of its latest reports, the one that the batch merge
+computes: their time, and whether any of them says yes or no.  Each micro-batch
+rewrites the buckets of the records that it reports on, so the table is current
+after every batch.
+
+Summaries are combined by the latest time, which doesn't depend on arrival order,
+micro-batch boundaries or repeats.  So however late a report arrives, the table
+ends up equal to the batch result, and a batch that is run again after a restart
+changes nothing.
 """
 
 from __future__ import annotations
@@ -16,8 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callsift.operators.outcomes import latest_report_summary, resolve_outcomes, valid_updates
-from callsift.spec import OUTCOME_UPDATES_SCHEMA
+from callsift.functions.text import quoted
+from callsift.operators.outcomes import latest_report_summary, settle, valid_updates
+from callsift.spec import KEY, OUTCOME_UPDATES_SCHEMA
+from callsift.streaming.bucketed import BUCKETS, open_table
+
+SUMMARY = ("reported_at", "any_yes", "any_no")
 
 
 def update_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1000) -> DataFrame:
@@ -25,24 +31,40 @@ def update_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
 
 
-def start_outcome_merge(updates: DataFrame, summary_dir: str, checkpoint_dir: str,
+def create_contact_table(clean: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
+    """Store the clean records, without reports yet; a table that is there already stays as it is."""
+    table = open_table(clean.sparkSession, table_dir, KEY, buckets)
+    if table.number == 0:
+        types = dict(zip(SUMMARY, ("timestamp_ntz", "boolean", "boolean")))
+        table.replace(clean.select("*", *[F.lit(None).cast(t).alias(f"_{c}") for c, t in types.items()]), set())
+
+
+def merge_reports(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """``stored`` records with their summaries brought up to date by new reports."""
+    new = latest_report_summary(valid_updates(reports))
+    time, old = F.col("reported_at"), F.col("_reported_at")
+    later, equal = time.isNotNull() & (old.isNull() | (time > old)), time == old
+    merged = {f"_{c}": F.when(later, F.col(c)).when(equal, F.col(c) | F.col(f"_{c}")).otherwise(F.col(f"_{c}")) for c in SUMMARY[1:]}
+    return (stored.join(new, KEY, "left").withColumns(merged | {"_reported_at": F.when(later, time).otherwise(old)})
+            .select(*[quoted(c) for c in stored.columns]))
+
+
+def start_outcome_merge(updates: DataFrame, table_dir: str, checkpoint_dir: str,
                         available_now: bool = True) -> StreamingQuery:
-    summary = latest_report_summary(valid_updates(updates))
+    """Upsert the reports of each micro-batch into the contact table at ``table_dir``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{summary_dir}/batch={batch_id}")
+        table = open_table(batch.sparkSession, table_dir, KEY)
+        touched = table.touched(valid_updates(batch))
+        if touched:
+            table.replace(merge_reports(table.read(touched), batch), touched, str(batch_id))
 
-    writer = (summary.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint_dir))
+    writer = updates.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def current_outcomes(spark: SparkSession, clean: DataFrame, summary_dir: str) -> DataFrame:
-    """``(row_id, y, from_update, reported_at)`` per clean record from the stored summaries."""
-    logged = spark.read.parquet(summary_dir)
-    latest = (logged.groupBy("row_id")
-              .agg(F.max(F.struct("batch", "reported_at", "any_yes", "any_no")).alias("_s"))
-              .select("row_id", "_s.reported_at", "_s.any_yes", "_s.any_no"))
-    return resolve_outcomes(clean, latest)
+def current_outcomes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``(row_id, y, from_update, reported_at)`` of every record of the contact table, with its other columns."""
+    stored = open_table(spark, table_dir, KEY).read()
+    return settle(stored.withColumnsRenamed({f"_{c}": c for c in SUMMARY}))

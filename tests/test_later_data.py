@@ -8,12 +8,15 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from callsift.operators.ingest import clean_contacts
+from callsift.operators.ingest import clean_contacts, ingest_contacts
 from callsift.operators.model import fit_classifier
 from callsift.operators.encoding import fit_vocabulary
+from callsift.operators.outcomes import merge_outcomes
 from callsift.plans import encoding_jobs, ingest_jobs, run_jobs
 from callsift.spec import FeatureSpec
+from callsift.streaming.bucketed import open_table
 from callsift.streaming.incremental import run_incremental_ingest
+from callsift.streaming.outcome_merge import create_contact_table, current_outcomes, start_outcome_merge, update_stream
 from callsift.streaming.request_scoring import read_scored, request_stream, start_request_scoring
 from tests.conftest import data_dir
 
@@ -108,3 +111,43 @@ def test_a_session_without_a_checkpoint_folder_is_refused():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(Bare)
+
+
+def test_a_small_window_leaves_most_files_as_they_were(spark, tables, tmp_path):
+    raw = spark.read.parquet(f"{tables}/contact_history.parquet")
+    root = f"{tmp_path}/state"
+    run_incremental_ingest(spark, raw, root, timedelta(days=365))
+    before = open_table(spark, root, "row_id")
+    last = raw.agg(F.max("loaded_at").alias("at"))
+    late = raw.limit(3).drop("loaded_at").crossJoin(last.select((F.col("at") + F.expr("interval 200 days")).alias("loaded_at")))
+    both = raw.unionByName(late.withColumn("age", F.lit(None).cast("bigint")))
+    found = run_incremental_ingest(spark, both, root, timedelta(days=30))
+    after = open_table(spark, root, "row_id")
+    changed = {b for b in after.folders if before.folders.get(b) != after.folders[b]}
+    # The window from which the run goes on holds the last load again, so its buckets are written again too.
+    again = raw.join(last, raw["loaded_at"] == last["at"]).count()
+    assert 1 <= len(changed) <= 3 + again < len(after.folders)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    expected = ingest_contacts(both)
+    assert rows(found.clean) == rows(expected.clean) and rows(found.quarantine) == rows(expected.quarantine)
+
+
+def test_each_batch_of_reports_updates_the_contact_table(spark, tables, tmp_path):
+    clean = clean_contacts(spark.read.parquet(f"{tables}/contact_history.parquet"))
+    updates = spark.read.parquet(f"{tables}/outcome_updates.parquet")
+    contacts, landing = f"{tmp_path}/contacts", f"{tmp_path}/landing"
+    create_contact_table(clean, contacts)
+    rows = lambda df: sorted(map(tuple, df.select("row_id", "y", "from_update", "reported_at").collect()), key=repr)
+    assert rows(current_outcomes(spark, contacts)) == rows(merge_outcomes(clean, updates.limit(0)))
+    few = updates.join(clean, "row_id", "left_semi").select("row_id").limit(1)
+    parts = [updates.join(few, "row_id"), updates.filter("update_id % 2 = 0"), updates]
+    seen = None
+    for i, part in enumerate(parts):
+        part.select(*updates.columns).write.parquet(f"{landing}/drop={i}")
+        before = open_table(spark, contacts, "row_id").folders
+        start_outcome_merge(update_stream(spark, landing), contacts, f"{tmp_path}/checkpoint").awaitTermination()
+        after = open_table(spark, contacts, "row_id").folders
+        if i == 0:
+            assert sum(before[b] != after[b] for b in before) == 1
+        seen = part.select(*updates.columns) if seen is None else seen.unionByName(part.select(*updates.columns))
+        assert rows(current_outcomes(spark, contacts)) == rows(merge_outcomes(clean, seen))
