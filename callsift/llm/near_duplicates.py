@@ -19,8 +19,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callsift.llm.tables import keyed_rows, read_documents, stored
-from callsift.llm.words import Words, mix, shingles, split_words, utf8
+from callsift.llm.tables import discard, keyed_rows, read_documents, stored
+from callsift.llm.words import Words, mix, portions, shingles, split_words, utf8
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Texts with a similarity of 0.8 share one of the bands with a probability of 0.9999.
@@ -86,9 +86,7 @@ def frequent_shingles(texts: DataFrame, k: int = SHINGLE_WORDS) -> tuple[np.ndar
         import pyarrow as pa
 
         parts = []
-        every = utf8(column)
-        for at in range(0, max(1, len(every)), 1000):
-            some = every[at:at + 1000]
+        for some in portions(utf8(column)):
             elements, of = distinct_shingles(split_words(some), k)
             parts.append(pa.ListArray.from_arrays(pa.array([0, *np.bincount(of, minlength=len(some)).cumsum()], pa.int32()),
                                                   pa.array(elements.view(np.int64))))
@@ -125,9 +123,7 @@ def signed(text: Column, frequent: tuple[np.ndarray, np.ndarray] = (np.zeros(0,
         import pyarrow as pa
 
         parts = []
-        every = utf8(texts)
-        for at in range(0, max(1, len(every)), 1000):
-            some = every[at:at + 1000]
+        for some in portions(utf8(texts)):
             words = split_words(some)
             ends = np.cumsum(words.counts)
             prints = [hashlib.blake2b(words.hashes[a:b], digest_size=16).digest() for a, b in zip([0, *ends], ends)]
@@ -166,8 +162,10 @@ def candidate_pairs(texts: DataFrame, similarity: float, centres: int) -> DataFr
         *[F.max(F.when(part == i, own)).alias(f"c{i}") for i in range(centres)])
     top = top.select("band", F.explode(F.array_compact(F.array(*[f"c{i}" for i in range(centres)]))).alias("c"))
     alike = F.least("n", "c.n") >= F.lit(similarity) * F.greatest("n", "c.n")
-    return (shared.join(top, "band").filter((F.col("node") != F.col("c.node")) & alike)
-            .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct())
+    pairs = stored(shared.join(top, "band").filter((F.col("node") != F.col("c.node")) & alike)
+                   .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct(), "pairs")
+    discard(shared)
+    return pairs
 
 
 def missed_pairs(texts: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
@@ -182,26 +180,33 @@ def missed_pairs(texts: DataFrame, classes: DataFrame, similarity: float) -> Dat
     fronts = texts.select("node", "n", F.posexplode("front").alias("place", "shingle")).select("shingle", "node", most.cast("int").alias("most"))
     shared = fronts.withColumn("times", F.count("*").over(Window.partitionBy("shingle"))).filter("times > 1").drop("times")
     shared = stored(shared, "shared")
-    known = stored(shared.join(classes.join(texts.select("node", "n"), "node"), "node"), "shared")
+    known = stored(shared.join(classes.join(texts.select("node", "n"), "node"), "node"), "classed")
+    discard(shared)
     mixed = known.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
-    known = stored(known.join(mixed.select("shingle"), "shingle"), "shared")
-    one, two = (known.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "class", "n", "most")]) for x in "ab")
+    between = stored(known.join(mixed.select("shingle"), "shingle"), "between-classes")
+    discard(known)
+    one, two = (between.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "class", "n", "most")]) for x in "ab")
     fit = (F.col("node_a") < F.col("node_b")) & (F.col("class_a") != F.col("class_b"))
     fit &= (F.col("n_a") <= F.col("most_b")) & (F.col("n_b") <= F.col("most_a"))
-    return one.join(two, "shingle").filter(fit).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    pairs = stored(one.join(two, "shingle").filter(fit).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), "pairs")
+    discard(between)
+    return pairs
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose sets of shingles, from ``node`` and ``shingles``, have the similarity at least.
 
-    Pairs and nodes grow with the corpus, so the joins never broadcast them.
+    The nodes in pairs are stored first, so that Spark knows their size and moves
+    no sets where these nodes are few.
     """
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stored(sets.join(ends.hint("merge"), "node", "left_semi"), "shingles")
-    one, two = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
+    ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "ends")
+    own = stored(sets.join(ends, "node", "left_semi"), "shingles")
+    one, two = (own.select(F.col("node").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
     common = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(one.hint("merge"), "a").join(two.hint("merge"), "b")
-            .filter(common >= F.lit(similarity) * (F.size("sa") + F.size("sb") - common)).select("a", "b"))
+    found = stored(pairs.join(one, "a").join(two, "b")
+                   .filter(common >= F.lit(similarity) * (F.size("sa") + F.size("sb") - common)).select("a", "b"), "similar")
+    discard(ends, own)
+    return found
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -221,7 +226,8 @@ def connected(links: DataFrame) -> DataFrame:
         larger = stored(larger, "links")
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = stored(smaller.union(least.select("a", "m")).distinct(), "links")
+        done, links = links, stored(smaller.union(least.select("a", "m")).distinct(), "links")
+        discard(done, larger)
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
@@ -239,15 +245,16 @@ def near_duplicates(rows: DataFrame, id_column: str, similarity: float = SIMILAR
                   .select("key", "id", "s.*", F.size("s.shingles").alias("n"), F.monotonically_increasing_id().alias("row")), "signatures")
     texts = stored(rows.groupBy("print").agg(F.min("row").alias("node")), "texts")
     nodes = rows.withColumnRenamed("row", "node")
-    first = nodes.select("node", "n", "bands").join(texts.select("node").hint("merge"), "node", "left_semi")
-    pairs = stored(candidate_pairs(first, similarity, CENTRES), "pairs")
+    first = nodes.select("node", "n", "bands").join(texts.select("node"), "node", "left_semi")
+    pairs = candidate_pairs(first, similarity, CENTRES)
     near = connected(similar_pairs(pairs, nodes.select("node", "shingles"), similarity))
     classes = stored(texts.join(near, "node", "left").select("node", F.coalesce("root", "node").alias("class")), "classes")
-    missed = stored(missed_pairs(nodes.select("node", "n", "front"), classes, similarity), "pairs")
+    missed = missed_pairs(nodes.select("node", "n", "front"), classes, similarity)
     links = similar_pairs(missed, nodes.select("node", "shingles"), similarity)
     near = connected(links.union(classes.filter("node != class")))
     classes = texts.join(near, "node", "left").select("print", F.coalesce("root", "node").alias("class"))
     members = stored(rows.select("key", "id", "print").join(classes, "print").drop("print"), "members")
+    discard(rows)
     best = members.groupBy("class").agg(F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", "key")).alias("best"),
                                         F.count("*").alias("class_size"))
     return members.join(best, "class").select("key", "id", F.col("best.id").alias("class_id"), "class_size",

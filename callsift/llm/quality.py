@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.llm.tables import read_documents, stored
-from callsift.llm.words import _IS_SPACE, shingles, split_words, utf8
+from callsift.llm.words import _IS_SPACE, portions, shingles, split_words, utf8
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -73,8 +73,9 @@ def measured(text: Column) -> Column:
     def measure(texts):
         import pyarrow as pa
 
-        found = measure_texts(utf8(texts))
-        return pa.StructArray.from_arrays([pa.array(found[m], pa.int64()) for m in MEASURES], names=list(MEASURES))
+        found = [measure_texts(some) for some in portions(utf8(texts))]
+        return pa.StructArray.from_arrays([pa.array(np.concatenate([f[m] for f in found]), pa.int64()) for m in MEASURES],
+                                          names=list(MEASURES))
 
     return measure(text)
 

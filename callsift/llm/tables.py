@@ -20,7 +20,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table._written_to = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned, once nothing reads them any more."""
+    for table in tables:
+        spark, path = table.sparkSession, table._written_to
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

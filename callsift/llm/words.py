@@ -114,3 +114,18 @@ def utf8(column) -> list[bytes]:
     import pyarrow as pa
 
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
+
+
+def portions(texts: list[bytes], most: int = 4 << 20, count: int = 10_000):
+    """The texts in lists of at most ``count`` texts and ``most`` bytes, or one text; an empty list if there are none.
+
+    Array work needs many times the memory of its texts, so it is done by portion.
+    """
+    some, size = [], 0
+    for t in texts:
+        if some and (size + len(t) > most or len(some) == count):
+            yield some
+            some, size = [], 0
+        some.append(t)
+        size += len(t)
+    yield some
