@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from callsift.functions.text import quoted
 from callsift.streaming import storage
 
-BUCKETS = 64
+BUCKETS = 16
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ restart overwrites its own folder, so nothing is lost or written twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from callsift.sources.csv_drops import ParsedDrops, parse_csv_lines, write_parsed
@@ -37,4 +38,4 @@ def start_csv_ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str,
 def read_ingested(spark: SparkSession, out_dir: str) -> ParsedDrops:
     """Valid rows and rejected lines of all batches."""
     schema = parse_csv_lines(spark.createDataFrame([], RAW_CSV_LINES_SCHEMA)).lines.schema
-    return ParsedDrops(spark.read.schema(schema.add("batch", "bigint")).parquet(out_dir).drop("batch"))
+    return ParsedDrops(spark.read.schema(schema.add("batch", T.LongType())).parquet(out_dir).drop("batch"))
