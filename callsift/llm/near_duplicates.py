@@ -14,6 +14,7 @@ first shingles of each, so texts of different classes that do are compared too.
 from __future__ import annotations
 
 import hashlib
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -193,14 +194,31 @@ def missed_pairs(texts: DataFrame, classes: DataFrame, similarity: float) -> Dat
     return pairs
 
 
+@contextmanager
+def bloom_filters(spark: SparkSession):
+    """Let Spark filter a join's larger side before its shuffle, whatever the sizes of both sides."""
+    prefix = "spark.sql.optimizer.runtime.bloomFilter."
+    wanted = {"enabled": "true", "applicationSideScanSizeThreshold": "1", "creationSideThreshold": "1t"}
+    before = {name: spark.conf.get(prefix + name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(prefix + name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(prefix + name, value)
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose sets of shingles, from ``node`` and ``shingles``, have the similarity at least.
 
-    The nodes in pairs are stored first, so that Spark knows their size and moves
-    no sets where these nodes are few.
+    Most texts are in no pair, so a Bloom filter over the nodes in pairs, of a
+    fixed size, keeps most sets from being shuffled.
     """
     ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "ends")
-    own = stored(sets.join(ends, "node", "left_semi"), "shingles")
+    with bloom_filters(sets.sparkSession):
+        # Spark makes a filter only from a side that has a condition; this one is always true.
+        own = stored(sets.join(ends.filter(F.col("node") < F.lit(2**63 - 1)), "node", "left_semi"), "shingles")
     one, two = (own.select(F.col("node").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
     common = F.size(F.array_intersect("sa", "sb"))
     found = stored(pairs.join(one, "a").join(two, "b")
