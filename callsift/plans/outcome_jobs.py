@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callsift.operators import outcomes
 from callsift.operators.metrics import ratio
+from callsift.operators.outcome_history import outcome_history
 from callsift.operators.stored_runs import latest_outputs
 from callsift.plans.common import clean, clean_narrow, contacts
 from callsift.session import new_work_dir
@@ -62,3 +63,8 @@ def accuracy_after_outcome_merge(spark: SparkSession, base_dir: str) -> DataFram
         .cast("bigint").alias("changed"))
     return agg.select("run_id", "pairs", "correct",
                       ratio(F.col("correct"), F.col("pairs")).alias("accuracy"), "changed")
+
+
+def contact_outcome_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each period in which a clean record had one and the same outcome, by what had arrived at the time."""
+    return outcome_history(contacts(spark, base_dir), _updates(spark, base_dir))
