@@ -131,6 +131,20 @@ def test_sources_meet_their_targets(spark, documents):
     assert mixing.mix_documents(spark, documents([])).count() == 0
 
 
+def test_a_few_long_documents_do_not_spoil_a_total(spark, documents):
+    draw = random.Random(9)
+    rows = [(i, "w " * (8000 if i % 50 == 0 else draw.randint(1, 400)), "abcdef"[i % 6]) for i in range(1800)]
+    taken, target = Counter(), {}
+    for r in mixing.mix_documents(spark, documents(rows)).collect():
+        source = rows[r["doc_id"]][2]
+        taken[source] += r["taken"]
+        target[source] = r["target"]
+        assert r["taken"] in [r["size"] * n for n in (int(r["target"] / r["source_size"]), int(r["target"] / r["source_size"]) + 1)]
+    # No total is further from its target than half the longest document.
+    assert all(abs(taken[s] - target[s]) <= 4000 for s in target)
+    assert sum(abs(taken[s] - target[s]) for s in target) < 0.02 * sum(target.values())
+
+
 def test_pipeline_runs_on_odd_tables_with_clashing_columns(spark, documents):
     draw = random.Random(4)
     text = good(draw, 80)
