@@ -4,11 +4,17 @@ Both texts and templates are seen through windows of a few sizes that overlap by
 three quarters.  A window whose minimum under one of the hash functions equals a
 template's nominates that template for the text; the share of its shingles that
 stand together in the text decides.
+
+Marks that begin the lines of a comment are no words of a notice.  A notice that
+includes another one, as that of three clauses includes that of two, is told by
+what only it has, so the names of owners in it may differ.
 """
 
 from __future__ import annotations
 
 import functools
+import re
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +22,7 @@ from pyspark.sql import functions as F
 
 from callsift.llm.license_notices import templates
 from callsift.llm.tables import read_documents
-from callsift.llm.words import mix, shingles, split_words, utf8
+from callsift.llm.words import Words, mix, portions, shingles, split_words, utf8
 
 SHINGLE_WORDS, CONTAINMENT = 5, 0.8
 #: Window sizes in shingles; a template is seen through the largest that it fills.
@@ -30,9 +36,25 @@ _LOWER = bytes(range(256)).translate(bytes(b + 32 if 65 <= b <= 90 else b for b
 _DROPPED = b".,;:()\"'"
 
 
-def _normal(text: bytes) -> bytes:
-    """Lower case without punctuation; the number of words stays unless one is all punctuation."""
-    return text.translate(_LOWER, _DROPPED)
+#: What begins a line of a comment in common programming languages.
+_MARK = rb"\n[ \t]*(?:/\*+|\*+/?|//+!?|#+|--+|;+|%+|<!--)"
+_LONE_MARK, _JOINED_MARK = re.compile(_MARK + rb"(?=\s)"), re.compile(_MARK)
+_NO_WORD = b"\0"
+
+
+def notice_words(texts: list[bytes]) -> tuple[Words, np.ndarray]:
+    """Words in lower case, without punctuation and comment marks, and the place of each among its text's words.
+
+    A mark that stands alone is a word of the text, so it counts for the places.
+    """
+    plain = []
+    for t in texts:
+        t = _LONE_MARK.sub(b"\n" + _NO_WORD, b"\n" + t + b"\n")
+        plain.append(_JOINED_MARK.sub(b"\n", t).translate(_LOWER, _DROPPED))
+    words = split_words(plain)
+    place = np.arange(len(words.hashes)) - (np.cumsum(words.counts) - words.counts)[words.text]
+    real = words.hashes != split_words([_NO_WORD]).hashes[0]
+    return replace(words, hashes=words.hashes[real], text=words.text[real], starts=words.starts[real], ends=words.ends[real]), place[real]
 
 
 def window_minima(hashes: np.ndarray, size: int, factor: np.uint64) -> np.ndarray:
@@ -51,7 +73,7 @@ class Templates:
         self.names, self.sets = [], []
         found = {(size, band): [] for size in SIZES for band in range(BANDS)} | {(1, 0): []}
         for name, text in texts:
-            hashes = shingles(split_words([_normal(text.encode())]), SHINGLE_WORDS, short=False)[0]
+            hashes = shingles(notice_words([text.encode()])[0], SHINGLE_WORDS, short=False)[0]
             if not len(hashes):
                 raise ValueError(f"a template of {name} has fewer than {SHINGLE_WORDS} words")
             of = len(self.names)
@@ -64,6 +86,11 @@ class Templates:
                 for band in range(BANDS):
                     for shift in range(size // 4):
                         found[size, band] += [(h, of) for h in window_minima(hashes[shift:], size, _FACTORS[band])]
+        # What a template has besides all those that it includes.
+        self.own = []
+        for x in self.sets:
+            included = [y for y in self.sets if len(y) < len(x) and np.isin(y, x).all()]
+            self.own.append(np.setdiff1d(x, np.concatenate(included)) if included else x[:0])
         self.index = {}
         for k, pairs in found.items():
             pairs = sorted(set(pairs))
@@ -83,7 +110,7 @@ class Templates:
     def find(self, texts: list[bytes]) -> list[list[dict]]:
         """Matches of each text: licence, first and last word, and containment."""
         out = [[] for _ in texts]
-        words = split_words([_normal(t) for t in texts])
+        words, place = notice_words(texts)
         hashes, text, first = shingles(words, SHINGLE_WORDS, short=False)
         if not len(hashes):
             return out
@@ -96,33 +123,38 @@ class Templates:
                 for a, b, t in zip(text[at * (size // 4)].tolist(), text[ends].tolist(), of.tolist()):
                     nominated.append((np.arange(a, b + 1), np.full(b - a + 1, t)))
         pairs = np.unique(np.stack([np.concatenate(x) for x in zip(*nominated)]), axis=1).T
-        begin = np.cumsum(words.counts) - words.counts
         bounds = np.searchsorted(text, np.arange(len(texts) + 1))
         for i, of in pairs.tolist():
             own = slice(bounds[i], bounds[i + 1])
-            out[i] += self._matches(hashes[own], first[own] - begin[i], of)
+            out[i] += self._matches(hashes[own], place[first[own]], place[first[own] + SHINGLE_WORDS - 1], of)
         return [self._best(found) for found in out]
 
-    def _matches(self, hashes: np.ndarray, first: np.ndarray, of: int) -> list[dict]:
-        """Stretches of a text, a quarter longer than the template at most, that hold enough of it."""
+    def _matches(self, hashes: np.ndarray, first: np.ndarray, last: np.ndarray, of: int) -> list[tuple[float, dict]]:
+        """Stretches of a text, a quarter longer than the template at most, that hold enough of it; and how complete each is.
+
+        A template that includes others counts as complete with more than half of what only it has.
+        """
         own, found, at = self.sets[of], [], 0
         places = np.flatnonzero(np.isin(hashes, own))
         while at < len(places):
             upto = np.searchsorted(places, places[at] + len(own) * 5 // 4 + 1)
-            share = len(np.unique(hashes[places[at:upto]])) / len(own)
+            held = np.unique(hashes[places[at:upto]])
+            share = len(held) / len(own)
             if share >= CONTAINMENT:
-                found.append({"license": self.names[of], "first_word": int(first[places[at]]),
-                              "last_word": int(first[places[upto - 1]]) + SHINGLE_WORDS - 1, "containment": share})
+                complete = 2 * np.isin(self.own[of], held).sum() > len(self.own[of])
+                found.append((1.0 if complete else share, {
+                    "license": self.names[of], "first_word": int(first[places[at]]),
+                    "last_word": int(last[places[upto - 1]]), "containment": share}))
                 at = upto
             else:
                 at += 1
         return found
 
     @staticmethod
-    def _best(found: list[dict]) -> list[dict]:
+    def _best(found: list[tuple[float, dict]]) -> list[dict]:
         """Of matches that overlap, the longest among the most complete."""
         kept = []
-        for m in sorted(found, key=lambda m: (-m["containment"], m["first_word"] - m["last_word"], m["first_word"], m["license"])):
+        for _, m in sorted(found, key=lambda x: (-x[0], x[1]["first_word"] - x[1]["last_word"], x[1]["first_word"], x[1]["license"])):
             if all(m["last_word"] < k["first_word"] or m["first_word"] > k["last_word"] for k in kept):
                 kept.append(m)
         return sorted(kept, key=lambda m: m["first_word"])
@@ -143,7 +175,7 @@ def license_matches(text: Column, texts: list[tuple[str, str]]) -> Column:
 
         match = pa.struct([("license", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()),
                            ("containment", pa.float64())])
-        return pa.array(_prepared(listed).find(utf8(column)), pa.list_(match))
+        return pa.array([m for some in portions(utf8(column)) for m in _prepared(listed).find(some)], pa.list_(match))
 
     return find(text)
 

@@ -72,6 +72,53 @@ def test_each_notice_is_found_under_its_own_licence():
     assert [m["license"] for m in licenses.Templates(tuple(templates())).find([program.encode()])[0]] == ["LGPL-3.0"]
 
 
+@pytest.mark.parametrize("above, mark, below", [("/*", " * ", " */"), ("", "# ", ""), ("", "// ", "//"), ("", "//", ""), ("<!--", "", "-->")])
+def test_notices_in_comments_are_found(above, mark, below):
+    known = licenses.Templates(tuple(templates()))
+    for name, notice in NOTICES.items():
+        words = notice.split()
+        lines = [mark + " ".join(words[i:i + 9]) for i in range(0, len(words), 9)]
+        text = "\n".join(["int before = 1;", above, *lines, below, "int after = 2;"])
+        found, = known.find([text.encode()])
+        assert [m["license"] for m in found] == [name]
+        inside = text.split()[found[0]["first_word"]:found[0]["last_word"] + 1]
+        assert [w.strip("/") for w in (inside[0], inside[-1])] == [words[0], words[-1].strip("/")]
+
+
+def test_three_clauses_are_told_from_two_whoever_the_owner_is():
+    known = licenses.Templates(tuple(templates()))
+    # Invented owners.
+    for owner in ("Example Inc.", "the University of Nowhere", "Some Person"):
+        text = NOTICES["BSD-3-Clause"].replace("the copyright holder", owner)
+        assert [m["license"] for m in known.find([text.encode()])[0]] == ["BSD-3-Clause"]
+    warranty = NOTICES["BSD-2-Clause"] + " This software is provided by the copyright holders and contributors as is."
+    assert [m["license"] for m in known.find([warranty.encode()])[0]] == ["BSD-2-Clause"]
+
+
+def test_matches_equal_a_scan_of_every_stretch():
+    """Whether a text holds a notice, against a plain count of its shingles in every stretch of the text."""
+    draw = random.Random(5)
+    names = ("MIT", "ISC", "MPL-2.0")
+    known = licenses.Templates(tuple((n, NOTICES[n]) for n in names))
+    plain = lambda t: [re.sub(r"[.,;:()\"']", "", w).lower() for w in t.split()]
+    runs = lambda ws: [tuple(ws[i:i + 5]) for i in range(len(ws) - 4)]
+    texts, want = [], []
+    for _ in range(150):
+        words = NOTICES[draw.choice(names)].split()
+        for _ in range(draw.randint(0, 3)):
+            words[draw.randrange(len(words))] = "edited"
+        texts.append(" ".join([good(draw, draw.randint(0, 90)), *words[draw.randint(0, 6):], good(draw, draw.randint(0, 90))]))
+        held = set()
+        for n in names:
+            own, all_ = set(runs(plain(NOTICES[n]))), runs(plain(texts[-1]))
+            width = len(own) * 5 // 4 + 1
+            if any(len(own & set(all_[i:i + width])) >= 0.8 * len(own) for i in range(len(all_))):
+                held.add(n)
+        want.append(held)
+    assert 30 < sum(map(bool, want)) < 150
+    assert [{m["license"] for m in found} for found in known.find([t.encode() for t in texts])] == want
+
+
 def test_a_new_shard_takes_records_only_into_itself(spark, documents):
     rows = [(i, "é" * (i % 7), "s") for i in range(4000)] + [(5, None, None)] * 300 + [(None, "x", "s")]
     got = sharding.assign_shards(spark, documents(rows)).collect()
