@@ -34,6 +34,9 @@ CENTRES = 3
 #: Documents, about, by which frequent shingles are told, and in how many of them these are.
 SAMPLE, FREQUENT = 10_000, 3
 
+#: 64-bit numbers in a text's parities, which rule out most pairs of texts of up to about 4,000 words.
+PARITIES = 32
+
 
 def distinct_shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text, sorted: 48-bit hash and text index."""
@@ -77,6 +80,17 @@ def band_keys(held: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys
 
 
+def parities(elements: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """Bits of each text, dealt to its elements by hash: whether an odd number of them has the bit.
+
+    Two texts differ in no more bits than there are elements that only one of them has.
+    """
+    bits = np.zeros(n * PARITIES, np.uint64)
+    bit = elements % np.uint64(64 * PARITIES)
+    np.bitwise_xor.at(bits, text * PARITIES + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return bits
+
+
 def frequent_shingles(texts: DataFrame, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that several documents of a sample of ``text`` have, sorted, and in how many they are.
 
@@ -118,8 +132,11 @@ def first_shingles(elements: np.ndarray, text: np.ndarray, n: int, frequent: tup
 
 def signed(text: Column, frequent: tuple[np.ndarray, np.ndarray] = (np.zeros(0, np.uint64), np.zeros(0, np.int64)),
            similarity: float = SIMILARITY, k: int = SHINGLE_WORDS, bands: int = BANDS, rows: int = ROWS) -> Column:
-    """``struct<print, bands, shingles, front>``: digest of the words, band keys, sorted shingles and first ones of each text."""
-    @F.arrow_udf("struct<print:binary,bands:array<bigint>,shingles:array<int>,front:array<bigint>>")
+    """``struct<print, bands, shingles, front, parities>`` of each text.
+
+    These are a digest of the words, band keys, sorted shingles, the first of them, and their parities.
+    """
+    @F.arrow_udf("struct<print:binary,bands:array<bigint>,shingles:array<int>,front:array<bigint>,parities:array<bigint>>")
     def sign(texts):
         import pyarrow as pa
 
@@ -139,8 +156,10 @@ def signed(text: Column, frequent: tuple[np.ndarray, np.ndarray] = (np.zeros(0,
             front, owner = first_shingles(elements, of, len(some), frequent, similarity)
             front = pa.ListArray.from_arrays(pa.array([0, *np.bincount(owner, minlength=len(some)).cumsum()], pa.int32()),
                                              pa.array(front.view(np.int64)))
-            parts.append(pa.StructArray.from_arrays([pa.array(prints, pa.binary()), keys, sets, front],
-                                                    names=["print", "bands", "shingles", "front"]))
+            odd = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * PARITIES, pa.int32()),
+                                           pa.array(parities(elements, of, len(some)).view(np.int64)))
+            parts.append(pa.StructArray.from_arrays([pa.array(prints, pa.binary()), keys, sets, front, odd],
+                                                    names=["print", "bands", "shingles", "front", "parities"]))
         return pa.concat_arrays(parts)
 
     return sign(text)
@@ -209,21 +228,38 @@ def bloom_filters(spark: SparkSession):
             spark.conf.set(prefix + name, value)
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose sets of shingles, from ``node`` and ``shingles``, have the similarity at least.
+def rows_in_pairs(texts: DataFrame, pairs: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``texts`` whose ``node`` is in a pair, stored.
 
     Most texts are in no pair, so a Bloom filter over the nodes in pairs, of a
-    fixed size, keeps most sets from being shuffled.
+    fixed size, keeps most rows from being shuffled.
     """
     ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "ends")
-    with bloom_filters(sets.sparkSession):
+    with bloom_filters(texts.sparkSession):
         # Spark makes a filter only from a side that has a condition; this one is always true.
-        own = stored(sets.join(ends.filter(F.col("node") < F.lit(2**63 - 1)), "node", "left_semi"), "shingles")
+        own = stored(texts.join(ends.filter(F.col("node") < F.lit(2**63 - 1)), "node", "left_semi"), purpose)
+    discard(ends)
+    return own
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose sets of shingles have the similarity at least.
+
+    ``texts`` has ``node``, ``n``, ``parities`` and ``shingles``.  The parities
+    first rule out pairs that differ too much, so that few sets are moved.
+    """
+    own = rows_in_pairs(texts.select("node", "n", "parities"), pairs, "parities")
+    one, two = (own.select(F.col("node").alias(x), F.col("n").alias(f"n{x}"), F.col("parities").alias(f"p{x}")) for x in "ab")
+    differ = F.aggregate(F.zip_with("pa", "pb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    most = F.lit((1 - similarity) / (1 + similarity)) * (F.col("na") + F.col("nb")) + F.lit(1e-6)
+    possible = stored(pairs.join(one, "a").join(two, "b").filter(differ <= most).select("a", "b"), "possible")
+    discard(own)
+    own = rows_in_pairs(texts.select("node", "shingles"), possible, "shingles")
     one, two = (own.select(F.col("node").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
     common = F.size(F.array_intersect("sa", "sb"))
-    found = stored(pairs.join(one, "a").join(two, "b")
+    found = stored(possible.join(one, "a").join(two, "b")
                    .filter(common >= F.lit(similarity) * (F.size("sa") + F.size("sb") - common)).select("a", "b"), "similar")
-    discard(ends, own)
+    discard(own, possible)
     return found
 
 
@@ -265,10 +301,10 @@ def near_duplicates(rows: DataFrame, id_column: str, similarity: float = SIMILAR
     nodes = rows.withColumnRenamed("row", "node")
     first = nodes.select("node", "n", "bands").join(texts.select("node"), "node", "left_semi")
     pairs = candidate_pairs(first, similarity, CENTRES)
-    near = connected(similar_pairs(pairs, nodes.select("node", "shingles"), similarity))
+    near = connected(similar_pairs(pairs, nodes, similarity))
     classes = stored(texts.join(near, "node", "left").select("node", F.coalesce("root", "node").alias("class")), "classes")
     missed = missed_pairs(nodes.select("node", "n", "front"), classes, similarity)
-    links = similar_pairs(missed, nodes.select("node", "shingles"), similarity)
+    links = similar_pairs(missed, nodes, similarity)
     near = connected(links.union(classes.filter("node != class")))
     classes = texts.join(near, "node", "left").select("print", F.coalesce("root", "node").alias("class"))
     members = stored(rows.select("key", "id", "print").join(classes, "print").drop("print"), "members")

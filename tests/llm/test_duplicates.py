@@ -125,6 +125,17 @@ def test_signatures_estimate_probability_jaccard():
     assert abs((held[0] == held[1]).mean() - exact) < 0.03
 
 
+def test_parities_differ_in_no_more_bits_than_the_sets_have_own_elements():
+    draw = np.random.default_rng(3)
+    for own in (0, 1, 7, 60, 500, 4000):
+        common = draw.integers(1, 2**48, 300, dtype=np.uint64)
+        sets = [np.unique(np.concatenate([common, draw.integers(1, 2**48, n, dtype=np.uint64)])) for n in (own, own // 2)]
+        bits = near_duplicates.parities(np.concatenate(sets), np.repeat([0, 1], [len(s) for s in sets]), 2).reshape(2, -1)
+        differ = int(np.bitwise_count(bits[0] ^ bits[1]).sum())
+        apart = len(np.setxor1d(*sets))
+        assert differ <= apart and differ >= min(apart, 1000) * 0.8
+
+
 def test_repetition_changes_no_signature(spark):
     draw = random.Random(8)
     text, footer = " ".join(prose(draw, 100)), " ".join(prose(draw, 15))
