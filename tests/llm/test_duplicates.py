@@ -133,7 +133,8 @@ def test_parities_differ_in_no_more_bits_than_the_sets_have_own_elements():
         bits = near_duplicates.parities(np.concatenate(sets), np.repeat([0, 1], [len(s) for s in sets]), 2).reshape(2, -1)
         differ = int(np.bitwise_count(bits[0] ^ bits[1]).sum())
         apart = len(np.setxor1d(*sets))
-        assert differ <= apart and differ >= min(apart, 1000) * 0.8
+        # Of 2,048 bits, so many are flipped an odd number of times on average.
+        assert 0.85 * 1024 * (1 - np.exp(-apart / 1024)) - 4 <= differ <= apart
 
 
 def test_repetition_changes_no_signature(spark):
