@@ -7,12 +7,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from callsift.operators import metrics
 from callsift.operators.encoding import encode, fit_vocabulary, slot_frame, vocabulary_frame
-from callsift.operators.model import fit_classifier, load_classifier, save_classifier, score_requests
+from callsift.operators.model import TreeParams, fit_classifier, load_classifier, save_classifier, score_requests
 from callsift.operators.profiling import constant_features
 from callsift.operators.split import holdout_split
 from callsift.plans import model_jobs
@@ -124,6 +125,22 @@ def test_grown_tree_predicts_the_majority_of_each_combination(spark):
         assert preds[k] == expected, (a, b, c, counts)
 
 
+@pytest.mark.parametrize("part_rows", [150, 10**6])
+def test_a_tree_grown_in_parts_has_the_splits_of_mllib(spark, part_rows):
+    rng = random.Random(11)
+    rows = [(i, rng.gauss(0, 9), rng.randrange(6), rng.choice("abcdefgh"), rng.choice("xyz")) for i in range(1500)]
+    rows = [(*r, "yes" if rng.random() < (0.8 if r[1] > 3 and r[3] in "abc" else 0.2) else "no") for r in rows]
+    df = spark.createDataFrame(rows, "row_id bigint, size double, calls int, a string, b string, y string")
+    spec = FeatureSpec("row_id", "y", ("size", "calls"), ("a", "b"))
+    vocab = fit_vocabulary(df, spec.categorical)
+    model = fit_classifier(df, spec, vocab, TreeParams(part_rows=part_rows))
+    labelled = encode(df, spec, vocab, keep=("y",)).withColumn("label", (F.col("y") == "yes").cast("double"))
+    known = DecisionTreeClassifier(maxDepth=30, seed=42).fit(labelled)
+    splits = lambda tree: tree.toDebugString.split("\n")[1:]
+    assert known.numNodes > 200 and splits(model.tree) == splits(known)
+    assert model.tree.featureImportances == known.featureImportances
+
+
 def test_text_variants_and_nulls_when_scoring(spark, fitted):
     # Made up: one clean booking, one with case and edge-blank variants, one with a null.
     df = bookings(spark, [booking(1), booking(2, boat=" Cutter ", pier="\tNORTH"), booking(3, order=None)])
