@@ -141,6 +141,18 @@ def test_a_tree_grown_in_parts_has_the_splits_of_mllib(spark, part_rows):
     assert model.tree.featureImportances == known.featureImportances
 
 
+def test_encoding_does_not_shuffle_records_by_value(spark, fitted, capsys):
+    split, vocab, model = fitted
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        model.predict(split, keep=("booking",)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == len(CATEGORICAL) and "SortMergeJoin" not in plan
+
+
 def test_text_variants_and_nulls_when_scoring(spark, fitted):
     # Made up: one clean booking, one with case and edge-blank variants, one with a null.
     df = bookings(spark, [booking(1), booking(2, boat=" Cutter ", pier="\tNORTH"), booking(3, order=None)])
