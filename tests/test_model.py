@@ -16,6 +16,7 @@ from callsift.operators.encoding import encode, fit_vocabulary, slot_frame, voca
 from callsift.operators.model import TreeParams, fit_classifier, load_classifier, save_classifier, score_requests
 from callsift.operators.profiling import constant_features
 from callsift.operators.split import holdout_split
+from callsift.operators.tree_growth import Layout, read_block, store_binned
 from callsift.plans import model_jobs
 from callsift.plans.model_jobs import check_scorable
 from callsift.spec import FeatureSpec
@@ -153,6 +154,19 @@ def test_encoding_does_not_shuffle_records_by_value(spark, fitted, capsys):
     assert plan.count("BroadcastHashJoin") == len(CATEGORICAL) and "SortMergeJoin" not in plan
 
 
+def test_training_records_are_stored_in_blocks(spark):
+    df = spark.range(0, 3000, numPartitions=2).selectExpr("id / 10 as size", "cast(id % 7 as double) as kind", "cast(id % 2 as int) as label")
+    layout = Layout(((50.0, 100.0),), (5,), 2)
+    stored = store_binned(df, ["size"], ["kind"], "label", layout).collect()
+    assert len(stored) == 2
+    found = []
+    for block in stored:
+        features, label = read_block(block.asDict(), layout)
+        found += zip(*(a.tolist() for a in (*features, label)))
+    # Kinds 5 and 6 have no slot.
+    assert Counter(found) == Counter(((i > 500) + (i > 1000), min(i % 7, 5), i % 2) for i in range(3000))
+
+
 def test_text_variants_and_nulls_when_scoring(spark, fitted):
     # Made up: one clean booking, one with case and edge-blank variants, one with a null.
     df = bookings(spark, [booking(1), booking(2, boat=" Cutter ", pier="\tNORTH"), booking(3, order=None)])
