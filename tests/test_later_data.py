@@ -13,6 +13,7 @@ from callsift.operators.model import fit_classifier
 from callsift.operators.encoding import fit_vocabulary
 from callsift.operators.outcomes import merge_outcomes
 from callsift.plans import encoding_jobs, ingest_jobs, run_jobs
+from callsift.sources.tables import PARTITIONS, SHUFFLED_ROWS, partitions_for
 from callsift.spec import FeatureSpec
 from callsift.streaming.bucketed import open_table
 from callsift.streaming.incremental import run_incremental_ingest
@@ -151,3 +152,12 @@ def test_each_batch_of_reports_updates_the_contact_table(spark, tables, tmp_path
             assert sum(before[b] != after[b] for b in before) == 1
         seen = part.select(*updates.columns) if seen is None else seen.unionByName(part.select(*updates.columns))
         assert rows(current_outcomes(spark, contacts)) == rows(merge_outcomes(clean, seen))
+
+
+def test_shuffles_follow_the_size_of_the_table(spark):
+    before = spark.conf.get(PARTITIONS)
+    with partitions_for(spark.range(SHUFFLED_ROWS * 20 + 1)):
+        assert spark.conf.get(PARTITIONS) == "21"
+    with partitions_for(spark.range(3)):
+        assert spark.conf.get(PARTITIONS) == before
+    assert spark.conf.get(PARTITIONS) == before
