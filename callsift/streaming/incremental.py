@@ -2,11 +2,13 @@
 
 The raw table is processed in successive load windows of ``loaded_at``.  The
 state holds the current version of every record seen so far, valid or not,
-with its quarantine reason, in buckets by ``row_id``.  Each window is merged into
-the buckets of its own records: a later version replaces the stored one, an
-earlier or equal one changes nothing (a max-of-struct over ``loaded_at``, which is
-idempotent, so re-running a window is harmless).  Other buckets keep their files.
-A commit names the greatest ``loaded_at`` that the state holds, and a later run
+with its quarantine reason, in buckets by ``row_id``.  Each window is committed to
+the buckets of its own records, beside the versions that they hold, and a run ends
+by merging these buckets: a later version replaces the stored one, an earlier or
+equal one changes nothing (a max-of-struct over ``loaded_at``, which is idempotent,
+so re-running a window is harmless).  So a run over many windows writes a record
+twice for each of its versions at most, and not once for each window.  Other buckets
+keep their files.  A commit names the greatest ``loaded_at`` that the state holds, and a later run
 goes on from that time, included, since more rows of the same window may have come.
 
 Windows are aligned to a fixed origin and only those with rows are merged; a
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.operators.ingest import Ingested, current_versions, split_validated, validated_versions
+from callsift.sources.tables import partitions_for
 from callsift.spec import KEY
 from callsift.streaming.bucketed import BUCKETS, open_table
 
@@ -39,17 +42,6 @@ def filled_windows(raw: DataFrame, size: timedelta, since: datetime | None) -> l
     return [(max(start, since) if since else start, start + size, last) for start, last in starts]
 
 
-def merge_window(state: DataFrame | None, window_rows: DataFrame) -> DataFrame:
-    """New state: the latest version per record over the old state and the window.
-
-    The state carries normalized text and the quarantine reason of each
-    current version; window rows are normalized and validated the same way.
-    """
-    fresh = validated_versions(window_rows)
-    both = fresh if state is None else state.unionByName(fresh)
-    return current_versions(both)
-
-
 def _ntz(t: datetime):
     return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
 
@@ -63,9 +55,11 @@ def run_incremental_ingest(spark: SparkSession, raw: DataFrame, root: str,
     """
     table = open_table(spark, root, KEY, buckets)
     since = datetime.fromisoformat(table.note) if table.note else None
-    for start, end, last in filled_windows(raw, window, since)[:max_windows]:
-        rows = raw.filter((F.col("loaded_at") >= _ntz(start)) & (F.col("loaded_at") < _ntz(end)))
-        touched = table.touched(rows)
-        table = table.replace(merge_window(table.read(touched), rows), touched, last.isoformat())
+    with partitions_for(raw):
+        for start, end, last in filled_windows(raw, window, since)[:max_windows]:
+            rows = raw.filter((F.col("loaded_at") >= _ntz(start)) & (F.col("loaded_at") < _ntz(end)))
+            table = table.add(current_versions(validated_versions(rows)), last.isoformat())
+        if table.unmerged:
+            table = table.replace(current_versions(table.read(table.unmerged)), table.unmerged, table.note)
     state = table.read()
-    return split_validated(merge_window(None, raw.limit(0)) if state is None else state, raw.columns)
+    return split_validated(validated_versions(raw.limit(0)) if state is None else state, raw.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +155,16 @@ def test_each_batch_of_reports_updates_the_contact_table(spark, tables, tmp_path
         assert rows(current_outcomes(spark, contacts)) == rows(merge_outcomes(clean, seen))
 
 
+def test_a_version_is_not_written_again_for_each_later_window(spark, tables, tmp_path):
+    raw = spark.read.parquet(f"{tables}/contact_history.parquet")
+    found = run_incremental_ingest(spark, raw, f"{tmp_path}/state", timedelta(days=60))
+    assert sum(pq.read_metadata(f).num_rows for f in (tmp_path / "state/data").rglob("*.parquet")) <= 2 * raw.count()
+    assert not open_table(spark, f"{tmp_path}/state", "row_id").unmerged
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    expected = ingest_contacts(raw)
+    assert rows(found.clean) == rows(expected.clean) and rows(found.quarantine) == rows(expected.quarantine)
+
+
 def test_shuffles_follow_the_size_of_the_table(spark):
     before = spark.conf.get(PARTITIONS)
     with partitions_for(spark.range(SHUFFLED_ROWS * 20 + 1)):
