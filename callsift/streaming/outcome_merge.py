@@ -4,7 +4,8 @@ The contact table is kept in buckets by ``row_id``.  Beside each record's stored
 outcome it holds the summary of its latest reports, the one that the batch merge
 computes: their time, and whether any of them says yes or no.  Each micro-batch
 rewrites the buckets of the records that it reports on, so the table is current
-after every batch.
+after every batch.  The other columns, which no report changes, are stored once in
+a table of their own.
 
 Summaries are combined by the latest time, which doesn't depend on arrival order,
 micro-batch boundaries or repeats.  So however late a report arrives, the table
@@ -20,9 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callsift.functions.text import quoted
 from callsift.operators.outcomes import latest_report_summary, settle, valid_updates
-from callsift.spec import KEY, OUTCOME_UPDATES_SCHEMA
+from callsift.spec import KEY, LABEL, OUTCOME_UPDATES_SCHEMA
 from callsift.streaming.bucketed import BUCKETS, open_table
 
+RECORDS = "records"         # below the contact table: the columns that stay as they are
 SUMMARY = ("reported_at", "any_yes", "any_no")
 
 
@@ -33,10 +35,13 @@ def update_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
 
 def create_contact_table(clean: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
     """Store the clean records, without reports yet; a table that is there already stays as it is."""
-    table = open_table(clean.sparkSession, table_dir, KEY, buckets)
+    spark = clean.sparkSession
+    table, records = open_table(spark, table_dir, KEY, buckets), open_table(spark, f"{table_dir}/{RECORDS}", KEY, buckets)
     if table.number == 0:
+        if records.number == 0:
+            records = records.replace(clean, set())
         types = dict(zip(SUMMARY, ("timestamp_ntz", "boolean", "boolean")))
-        table.replace(clean.select("*", *[F.lit(None).cast(t).alias(f"_{c}") for c, t in types.items()]), set())
+        table.replace(records.read().select(KEY, LABEL, *[F.lit(None).cast(t).alias(f"_{c}") for c, t in types.items()]), set())
 
 
 def merge_reports(stored: DataFrame, reports: DataFrame) -> DataFrame:
@@ -65,6 +70,12 @@ def start_outcome_merge(updates: DataFrame, table_dir: str, checkpoint_dir: str,
 
 
 def current_outcomes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``(row_id, y, from_update, reported_at)`` of every record of the contact table, with its other columns."""
+    """``(row_id, y, from_update, reported_at)`` of every record of the contact table."""
     stored = open_table(spark, table_dir, KEY).read()
     return settle(stored.withColumnsRenamed({f"_{c}": c for c in SUMMARY}))
+
+
+def current_contacts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``current_outcomes`` with the records' other columns."""
+    outcomes, records = current_outcomes(spark, table_dir), open_table(spark, f"{table_dir}/{RECORDS}", KEY).read()
+    return outcomes if records is None else outcomes.join(records.drop(LABEL), KEY)

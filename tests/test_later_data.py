@@ -18,7 +18,7 @@ from callsift.sources.tables import PARTITIONS, SHUFFLED_ROWS, partitions_for
 from callsift.spec import FeatureSpec
 from callsift.streaming.bucketed import open_table
 from callsift.streaming.incremental import run_incremental_ingest
-from callsift.streaming.outcome_merge import create_contact_table, current_outcomes, start_outcome_merge, update_stream
+from callsift.streaming.outcome_merge import create_contact_table, current_contacts, current_outcomes, start_outcome_merge, update_stream
 from callsift.streaming.request_scoring import read_scored, request_stream, start_request_scoring
 from tests.conftest import data_dir
 
@@ -165,6 +165,19 @@ def test_a_version_is_not_written_again_for_each_later_window(spark, tables, tmp
     assert rows(found.clean) == rows(expected.clean) and rows(found.quarantine) == rows(expected.quarantine)
 
 
+def test_batches_of_reports_leave_the_other_columns_alone(spark, tables, tmp_path):
+    clean = clean_contacts(spark.read.parquet(f"{tables}/contact_history.parquet"))
+    updates = spark.read.parquet(f"{tables}/outcome_updates.parquet")
+    contacts, landing = f"{tmp_path}/contacts", f"{tmp_path}/landing"
+    create_contact_table(clean, contacts)
+    updates.write.parquet(f"{landing}/drop=0")
+    start_outcome_merge(update_stream(spark, landing), contacts, f"{tmp_path}/checkpoint").awaitTermination()
+    assert "job" not in open_table(spark, contacts, "row_id").read().columns
+    merged = merge_outcomes(clean, updates)
+    rows = lambda df: sorted(map(tuple, df.select(*merged.columns).collect()), key=repr)
+    assert rows(current_contacts(spark, contacts)) == rows(merged)
+
+
 def test_shuffles_follow_the_size_of_the_table(spark):
     before = spark.conf.get(PARTITIONS)
     with partitions_for(spark.range(SHUFFLED_ROWS * 20 + 1)):
